@@ -10,8 +10,8 @@ by a join instead of scoring every name against every vocabulary entry: with a
 threshold of 200/3 or more, two folded strings of at least two characters that
 pass must share a character bigram (each edit destroys at most two of the
 longer string's bigrams, and a passing score allows too few edits to destroy
-them all), so joining on shared bigrams finds every pair that can pass.  Shorter strings pass only when equal, which an
-equality join covers.  Surviving pairs are filtered by length and scored with
+them all), so joining on shared bigrams finds every pair that can pass.
+Shorter strings pass only when equal, which an equality join covers.  Surviving pairs are filtered by length and scored with
 Spark's bounded ``levenshtein``.  The result is exact, not an approximation.
 """
 
@@ -28,21 +28,25 @@ from tessera.operators import cleaning
 DEFAULT_THRESHOLD = 87.0
 
 
-def _forms(df: DataFrame, value: str, prefix: str) -> DataFrame:
-    folded = fold(F.col(f"{prefix}raw"))
-    return (df.select(F.col(value).alias(f"{prefix}raw"))
-            .withColumn(f"{prefix}plain", folded)
+def _forms(df: DataFrame, prefix: str) -> DataFrame:
+    """Distinct (field, value) rows with folded plain and word-sorted forms."""
+    raw = F.col(f"{prefix}raw")
+    return (df.where(F.col("value").isNotNull()).distinct()
+            .select("field", F.col("value").alias(f"{prefix}raw"))
+            .withColumn(f"{prefix}plain", fold(raw))
             .withColumn(f"{prefix}sorted", sort_words(F.col(f"{prefix}plain")))
             .withColumn(f"{prefix}len", F.length(f"{prefix}plain")))
 
 
 def _postings(forms: DataFrame, prefix: str) -> DataFrame:
-    """One row per (value, form, bigram) of a table of folded forms."""
-    plain = forms.select(f"{prefix}raw", F.lit("p").alias("form"),
-                         F.explode(bigrams(F.col(f"{prefix}plain"))).alias("gram"))
-    srt = forms.select(f"{prefix}raw", F.lit("s").alias("form"),
-                       F.explode(bigrams(F.col(f"{prefix}sorted"))).alias("gram"))
-    return plain.unionByName(srt).distinct()
+    """Blocking keys of each folded value: its bigrams in both forms, plus the
+    whole forms themselves so that equal short strings also meet."""
+    plain, srt = F.col(f"{prefix}plain"), F.col(f"{prefix}sorted")
+    keys = F.array_distinct(F.concat(
+        F.transform(bigrams(plain), lambda g: F.concat(F.lit("p:"), g)),
+        F.transform(bigrams(srt), lambda g: F.concat(F.lit("s:"), g)),
+        F.array(F.concat(F.lit("P="), plain), F.concat(F.lit("S="), srt))))
+    return forms.select("*", F.explode(keys).alias("block"))
 
 
 def _score(a: Column, b: Column, la: Column, lb: Column, max_edits: Column) -> Column:
@@ -52,71 +56,77 @@ def _score(a: Column, b: Column, la: Column, lb: Column, max_edits: Column) -> C
     return F.when(longest == 0, F.lit(100.0)).when(dist < 0, F.lit(None)).otherwise(score)
 
 
-def best_matches(names: DataFrame, vocabulary: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
-    """For each distinct name, its best vocabulary entry scoring above ``threshold``.
+def best_matches(names: DataFrame, vocabulary: DataFrame,
+                 threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """For each distinct (field, name), its best vocabulary entry of the same field.
 
-    ``names`` and ``vocabulary`` each have one string column ``value``.  Returns
-    ``original, corrected, score`` for names whose best match passes; ties in
-    score go to the smallest entry by code point.
+    ``names`` and ``vocabulary`` have string columns ``field`` and ``value``.
+    Returns ``field, original, corrected, score`` for names whose best match
+    scores above ``threshold``; ties go to the smallest entry by code point.
     """
     if threshold * 3.0 < 200.0:
         raise ValueError("candidate search by shared bigrams needs a threshold of at least 200/3")
-    n = _forms(names.where(F.col("value").isNotNull()).distinct(), "value", "n_")
-    v = _forms(vocabulary.where(F.col("value").isNotNull()).distinct(), "value", "v_")
-    by_gram = (_postings(n, "n_").join(_postings(v, "v_"), ["form", "gram"])
-               .select("n_raw", "v_raw"))
-    equal_plain = n.join(v, n.n_plain == v.v_plain).select("n_raw", "v_raw")
-    equal_sorted = n.join(v, n.n_sorted == v.v_sorted).select("n_raw", "v_raw")
-    pairs = by_gram.unionByName(equal_plain).unionByName(equal_sorted).distinct()
-    scored = pairs.join(n, "n_raw").join(v, "v_raw")
+    n = _postings(_forms(names, "n_"), "n_")
+    v = _postings(_forms(vocabulary, "v_"), "v_").withColumnRenamed("field", "v_field")
     # Largest edit count whose score can still pass the threshold.
     longest = F.greatest(F.col("n_len"), F.col("v_len"))
     max_edits = F.floor(longest * F.lit((100.0 - threshold) / 100.0) + F.lit(1e-9)).cast("int")
-    scored = scored.where(F.abs(F.col("n_len") - F.col("v_len")) <= max_edits)
+    pairs = (n.join(v, (n.field == v.v_field) & (n.block == v.block))
+             .where(F.abs(F.col("n_len") - F.col("v_len")) <= max_edits)
+             .select("field", "n_raw", "v_raw", "n_plain", "n_sorted", "n_len",
+                     "v_plain", "v_sorted", "v_len")
+             .dropDuplicates(["field", "n_raw", "v_raw"]))
     score = F.greatest(
         _score(F.col("n_plain"), F.col("v_plain"), F.col("n_len"), F.col("v_len"), max_edits),
         _score(F.col("n_sorted"), F.col("v_sorted"), F.col("n_len"), F.col("v_len"), max_edits))
-    scored = scored.select("n_raw", "v_raw", score.alias("score")).where(
+    scored = pairs.select("field", "n_raw", "v_raw", score.alias("score")).where(
         F.col("score") > F.lit(threshold))
-    best = scored.groupBy("n_raw").agg(
+    best = scored.groupBy("field", "n_raw").agg(
         F.min(F.struct((-F.col("score")).alias("neg"), F.col("v_raw").alias("v"))).alias("b"))
-    return best.select(F.col("n_raw").alias("original"), F.col("b.v").alias("corrected"),
-                       (-F.col("b.neg")).alias("score"))
+    return best.select("field", F.col("n_raw").alias("original"),
+                       F.col("b.v").alias("corrected"), (-F.col("b.neg")).alias("score"))
+
+
+def _stack(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """(field, value) rows of the given string columns."""
+    return df.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("field"), F.col(c).cast("string").alias("value"))
+        for c in columns])).alias("fv")).select("fv.field", "fv.value")
 
 
 def fuzzy_lookup(rows: DataFrame, vocab_source: DataFrame, columns: Sequence[str],
                  threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Replace each value of ``columns`` by its best match in the same column of
-    ``vocab_source`` when it scores above ``threshold``; otherwise keep it."""
+    ``vocab_source`` when it scores above ``threshold``; otherwise keep it.
+
+    All columns are matched in one pass over their distinct values.  The
+    corrections are pivoted to one row per original text, so the joins back to
+    the rows all read the same small table (its exchange is computed once).
+    """
+    fixes = best_matches(_stack(rows, columns), _stack(vocab_source, columns), threshold)
+    wide = fixes.groupBy("original").agg(*[
+        F.max(F.when(F.col("field") == c, F.col("corrected"))).alias(f"fix_{i}")
+        for i, c in enumerate(columns)])
     out = rows
-    for c in columns:
-        names = rows.select(F.col(c).alias("value"))
-        vocab = vocab_source.select(F.col(c).alias("value"))
-        fix = best_matches(names, vocab, threshold).select(
-            F.col("original").alias(f"__orig_{c}"), F.col("corrected").alias(f"__fix_{c}"))
-        out = (out.join(fix, out[c] == fix[f"__orig_{c}"], "left")
-               .withColumn(c, F.coalesce(F.col(f"__fix_{c}"), F.col(c)))
-               .drop(f"__orig_{c}", f"__fix_{c}"))
+    for i, c in enumerate(columns):
+        side = wide.select(F.col("original").alias(f"__orig_{i}"), F.col(f"fix_{i}").alias(f"__fix_{i}"))
+        out = (out.join(side, out[c] == side[f"__orig_{i}"], "left")
+               .withColumn(c, F.coalesce(F.col(f"__fix_{i}"), F.col(c)))
+               .drop(f"__orig_{i}", f"__fix_{i}"))
     return out
 
 
 def fuzzy_corrections(rows: DataFrame, vocab_source: DataFrame, columns: Sequence[str],
                       threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Every value the lookup changes: field, original, corrected, score, rows."""
-    parts = []
-    for c in columns:
-        counts = rows.where(F.col(c).isNotNull()).groupBy(F.col(c).alias("value")).agg(
-            F.count(F.lit(1)).alias("rows"))
-        vocab = vocab_source.select(F.col(c).alias("value"))
-        fix = best_matches(counts.select("value"), vocab, threshold)
-        parts.append(fix.join(counts, fix.original == counts.value)
-                     .where(F.col("original") != F.col("corrected"))
-                     .select(F.lit(c).alias("field"), "original", "corrected",
-                             F.round("score", 1).alias("score"), "rows"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    stacked = _stack(rows, columns).where(F.col("value").isNotNull())
+    counts = stacked.groupBy("field", "value").agg(F.count(F.lit(1)).alias("rows"))
+    fixes = best_matches(counts.select("field", "value"), _stack(vocab_source, columns),
+                         threshold)
+    joined = fixes.join(counts, (fixes.field == counts.field) & (fixes.original == counts.value))
+    return (joined.where(F.col("original") != F.col("corrected"))
+            .select(fixes.field, "original", "corrected",
+                    F.round("score", 1).alias("score"), "rows"))
 
 
 ADMIN_LEVELS = ["province", "county", "district"]
