@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from tessera.learn import params as P
 from tessera.learn.preprocess import FeatureColumns, fit_preprocessing
 from tessera.learn.validation import rmse_by_fold
+from tessera.session import checkpoint_dir
 
 PREDICTION = "prediction"
 MAX_PARALLEL_FITS = 8
@@ -35,9 +36,11 @@ def member_column(model: str) -> str:
 
 def gbt(model: str, member_params: dict, seed: int = 42) -> GBTRegressor:
     settings = P.gbt_settings(model, member_params)
+    # Checkpointing every 10 trees keeps the boosting lineage short; without it a
+    # few hundred trees overflow the stack when tasks are serialised.
     return GBTRegressor(featuresCol="features", labelCol="label",
                         predictionCol=member_column(model), seed=seed,
-                        checkpointInterval=-1, **settings)
+                        checkpointInterval=10, **settings)
 
 
 def averaging_stage(models: list[str]) -> SQLTransformer:
@@ -61,6 +64,7 @@ def fit_ensemble(fit_rows: DataFrame, columns: FeatureColumns, member_params: di
                  label: str = "cost_of_living", seed: int = 42,
                  pool: ThreadPoolExecutor | None = None) -> FitResult:
     """Fit preprocessing and the members on ``fit_rows``; members fit concurrently."""
+    checkpoint_dir(fit_rows.sparkSession)
     start = time.time()
     prep = fit_preprocessing(fit_rows, columns)
     train = prep.transform(_labelled(fit_rows, label)).select("features", "label")
