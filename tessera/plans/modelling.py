@@ -156,15 +156,20 @@ def effective_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     return journal.upsert_best(t.param_store, best)
 
 
-def member_params(spark: SparkSession, tables_dir: str) -> dict[str, dict]:
+def params_from_store(store: DataFrame) -> dict[str, dict]:
     """Tuned parameters of the three members; fails if one has no entry."""
-    rows = {r["model"]: r["params_json"] for r in effective_store(spark, tables_dir).collect()}
+    journal.check_store(store)
+    rows = {r["model"]: r["params_json"] for r in store.select("model", "params_json").collect()}
     missing = [m for m in MODELS if m not in rows]
     if missing:
         raise ValueError(f"no tuned parameters for {missing}")
     return {m: json.loads(rows[m]) for m in MODELS}
 
 
+def member_params(spark: SparkSession, tables_dir: str) -> dict[str, dict]:
+    return params_from_store(effective_store(spark, tables_dir))
+
+
 def _fingerprint(spark: SparkSession, tables_dir: str, params: dict) -> str:
     """Digest of the input files (names, sizes, times) and the member parameters."""
     jvm = spark.sparkContext._jvm
@@ -180,13 +185,13 @@ def _fingerprint(spark: SparkSession, tables_dir: str, params: dict) -> str:
     return hashlib.sha256(text.encode()).hexdigest()[:16]
 
 
-def _cv_run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fold errors of members and ensemble, computed once per fingerprint."""
-    params = member_params(spark, tables_dir)
-    path = output(spark, tables_dir, f"cv_runs/{_fingerprint(spark, tables_dir, params)}")
-    if not sinks.path_exists(spark, f"{path}/_SUCCESS"):
-        folded = validation.assign_folds(_fit_rows(feature_rows(spark, tables_dir)), FOLDS, KEY)
-        folded = folded.checkpoint()
+def cross_validation(rows: DataFrame, params: dict[str, dict], path: str,
+                     reuse: bool = True) -> DataFrame:
+    """Fold errors of members and ensemble over the fitting rows of ``rows``,
+    written to ``path``; with ``reuse`` a finished result already there is kept."""
+    spark = rows.sparkSession
+    if not (reuse and sinks.path_exists(spark, f"{path}/_SUCCESS")):
+        folded = validation.assign_folds(_fit_rows(rows), FOLDS, KEY).checkpoint()
         results = ensemble.cross_validate(folded, _columns(folded), params,
                                           list(range(FOLDS)), LABEL, SEED)
         df = spark.createDataFrame([tuple(r[f.name] for f in CV_SCHEMA.fields) for r in results],
@@ -195,6 +200,13 @@ def _cv_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(CV_SCHEMA).parquet(path)
 
 
+def _cv_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fold errors of members and ensemble, computed once per fingerprint."""
+    params = member_params(spark, tables_dir)
+    path = output(spark, tables_dir, f"cv_runs/{_fingerprint(spark, tables_dir, params)}")
+    return cross_validation(feature_rows(spark, tables_dir), params, path)
+
+
 def gbt_member_cv(spark: SparkSession, tables_dir: str) -> DataFrame:
     cv = _cv_run(spark, tables_dir).where(F.col("model") != "ensemble")
     return cv.select("model", "fold", "rows", "rmse", (-F.col("rmse")).alias("neg_rmse"))
@@ -210,27 +222,43 @@ def _model_path(spark: SparkSession, tables_dir: str) -> str:
     return output(spark, tables_dir, "ensemble_model")
 
 
-def fit_final_model(spark: SparkSession, tables_dir: str) -> PipelineModel:
-    """Fit preprocessing and members on every fitting row (seed 42) and save it."""
-    params = member_params(spark, tables_dir)
-    rows = _fit_rows(feature_rows(spark, tables_dir))
-    fitted = ensemble.fit_ensemble(rows, _columns(rows), params, LABEL, SEED)
-    fitted.model.write().overwrite().save(_model_path(spark, tables_dir))
+def fit_and_save(rows: DataFrame, params: dict[str, dict], path: str) -> PipelineModel:
+    """Fit preprocessing and members on every fitting row (seed 42) and save the
+    whole model to ``path``, replacing the previous one."""
+    fit = _fit_rows(rows)
+    fitted = ensemble.fit_ensemble(fit, _columns(fit), params, LABEL, SEED)
+    fitted.model.write().overwrite().save(path)
     return fitted.model
 
 
-def ensemble_cv_training(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Cross-validate the ensemble, log the scores, then fit and save the final model."""
-    member_params(spark, tables_dir)
-    scores = ensemble_cv_score(spark, tables_dir)
+def fit_final_model(spark: SparkSession, tables_dir: str) -> PipelineModel:
+    return fit_and_save(feature_rows(spark, tables_dir), member_params(spark, tables_dir),
+                        _model_path(spark, tables_dir))
+
+
+def log_scores(scores: DataFrame) -> None:
     rows = scores.orderBy("fold").collect()
     for r in rows:
         log.info("fold %d: rmse %.6f (%d rows)", r["fold"], r["rmse"], r["rows"])
     log.info("mean neg_rmse %.6f", validation.mean_score([r["rmse"] for r in rows]))
+
+
+def ensemble_cv_training(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cross-validate the ensemble, log the scores, then fit and save the final model."""
+    member_params(spark, tables_dir)
+    scores = ensemble_cv_score(spark, tables_dir)
+    log_scores(scores)
     fit_final_model(spark, tables_dir)
     return scores
 
 
+def score_rows(rows: DataFrame, model: PipelineModel) -> DataFrame:
+    """hex_id, each member's prediction and their mean for every scoring row."""
+    out = ensemble.score(model, _score_rows(rows), list(MODELS))
+    return out.select(KEY, *[ensemble.member_column(m) for m in MODELS],
+                      F.col(ensemble.PREDICTION).alias(LABEL))
+
+
 def _scored(spark: SparkSession, tables_dir: str, model: PipelineModel) -> DataFrame:
     rows = _score_rows(feature_rows(spark, tables_dir))
     out = ensemble.score(model, rows, list(MODELS))
