@@ -4,15 +4,15 @@ Points are projected onto an equal-area cylinder (``x = R*lon``,
 ``y = R*sin(lat)``), scaled by the cell edge and binned into a pointy-top hex
 lattice in axial coordinates with cube rounding.  Resolution 8 uses a 0.5327 km
 edge; every resolution step below 8 grows the edge by sqrt(7), as hierarchical
-hex grids do.  Ids are ``"<res>:<q>:<r>"``.  The whole computation is one
-projection, so it stays inside whole-stage code generation.
+hex grids do.  Ids are ``"<res>:<q>:<r>"``.  The computation is a few short
+projections, so it stays inside whole-stage code generation.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 EARTH_RADIUS_KM = 6371.0072  # authalic (equal-area) radius of the WGS-84 ellipsoid
@@ -29,8 +29,47 @@ def valid_point(lat: Column, lon: Column) -> Column:
             & lat.between(-90.0, 90.0) & lon.between(-180.0, 180.0))
 
 
+def with_hex_cell(df: DataFrame, lat: str = "lat", lon: str = "lon", resolution: int = 8,
+                  name: str = "hex_id") -> DataFrame:
+    """``df`` with the cell id of its point as column ``name``.
+
+    The binning runs as three short successive projections (projected
+    coordinates, axial coordinates, rounding) whose intermediates are each
+    computed once; a single nested expression would repeat them many times.
+    """
+    e = edge_km(resolution)
+    la, lo = F.col(lat), F.col(lon)
+    tmp = ["__x", "__y", "__q", "__r", "__rq", "__rr", "__rs", "__dq", "__dr", "__ds"]
+    staged = df.withColumns({
+        "__x": F.lit(EARTH_RADIUS_KM) * F.radians(lo) / F.lit(e),
+        "__y": F.lit(EARTH_RADIUS_KM) * F.sin(F.radians(la)) / F.lit(e),
+    })
+    staged = staged.withColumns({
+        "__q": F.col("__x") / F.lit(math.sqrt(3.0)) - F.col("__y") / F.lit(3.0),
+        "__r": F.lit(2.0) * F.col("__y") / F.lit(3.0),
+    })
+    q, r = F.col("__q"), F.col("__r")
+    staged = staged.withColumns({
+        "__rq": F.floor(q + F.lit(0.5)), "__rr": F.floor(r + F.lit(0.5)),
+        "__rs": F.floor(-q - r + F.lit(0.5)),
+    })
+    rq, rr, rs = F.col("__rq"), F.col("__rr"), F.col("__rs")
+    staged = staged.withColumns({
+        "__dq": F.abs(rq - q), "__dr": F.abs(rr - r), "__ds": F.abs(rs - (-q - r)),
+    })
+    dq, dr, ds = F.col("__dq"), F.col("__dr"), F.col("__ds")
+    q_fix = (dq > dr) & (dq > ds)
+    r_fix = ~q_fix & (dr > ds)
+    cube_q = F.when(q_fix, -rr - rs).otherwise(rq)
+    cube_r = F.when(r_fix, -rq - rs).otherwise(rr)
+    cell = F.concat_ws(":", F.lit(str(resolution)), cube_q.cast("bigint").cast("string"),
+                       cube_r.cast("bigint").cast("string"))
+    return staged.withColumn(name, F.when(valid_point(la, lo), cell)).drop(*tmp)
+
+
 def hex_cell(lat: Column | str, lon: Column | str, resolution: int = 8) -> Column:
-    """Cell id of a point, null for null, NaN or out-of-range coordinates."""
+    """Cell id of a point as one expression, null for null, NaN or out-of-range
+    coordinates.  Prefer ``with_hex_cell`` on large tables."""
     lat = F.col(lat) if isinstance(lat, str) else lat
     lon = F.col(lon) if isinstance(lon, str) else lon
     e = edge_km(resolution)

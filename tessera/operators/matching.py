@@ -11,8 +11,10 @@ threshold of 200/3 or more, two folded strings of at least two characters that
 pass must share a character bigram (each edit destroys at most two of the
 longer string's bigrams, and a passing score allows too few edits to destroy
 them all), so joining on shared bigrams finds every pair that can pass.
-Shorter strings pass only when equal, which an equality join covers.  Surviving pairs are filtered by length and scored with
-Spark's bounded ``levenshtein``.  The result is exact, not an approximation.
+Shorter strings pass only when equal, which an equality join covers.  The join
+key also carries the vocabulary entry's length, restricted to the band a
+passing pair allows.  Surviving pairs are scored with Spark's bounded
+``levenshtein``.  The result is exact, not an approximation.
 """
 
 from __future__ import annotations
@@ -66,12 +68,21 @@ def best_matches(names: DataFrame, vocabulary: DataFrame,
     """
     if threshold * 3.0 < 200.0:
         raise ValueError("candidate search by shared bigrams needs a threshold of at least 200/3")
-    n = _postings(_forms(names, "n_"), "n_")
-    v = _postings(_forms(vocabulary, "v_"), "v_").withColumnRenamed("field", "v_field")
+    c = (100.0 - threshold) / 100.0
+    # A passing pair differs in length by at most c times the longer length, so
+    # each name only meets entries of lengths in [len*(1-c), len/(1-c)]; the
+    # name's postings are repeated once per such length and joined on it.
+    n_len = F.col("n_len")
+    lengths = F.sequence(F.ceil(n_len * F.lit(1.0 - c) - F.lit(1e-9)).cast("int"),
+                         F.floor(n_len / F.lit(1.0 - c) + F.lit(1e-9)).cast("int"))
+    n = (_postings(_forms(names, "n_"), "n_")
+         .withColumn("band", F.explode(lengths)))
+    v = (_postings(_forms(vocabulary, "v_"), "v_").withColumnRenamed("field", "v_field")
+         .withColumn("v_band", F.col("v_len")))
     # Largest edit count whose score can still pass the threshold.
     longest = F.greatest(F.col("n_len"), F.col("v_len"))
-    max_edits = F.floor(longest * F.lit((100.0 - threshold) / 100.0) + F.lit(1e-9)).cast("int")
-    pairs = (n.join(v, (n.field == v.v_field) & (n.block == v.block))
+    max_edits = F.floor(longest * F.lit(c) + F.lit(1e-9)).cast("int")
+    pairs = (n.join(v, (n.field == v.v_field) & (n.block == v.block) & (n.band == v.v_band))
              .where(F.abs(F.col("n_len") - F.col("v_len")) <= max_edits)
              .select("field", "n_raw", "v_raw", "n_plain", "n_sorted", "n_len",
                      "v_plain", "v_sorted", "v_len")

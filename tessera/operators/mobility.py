@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.grid import hex_cell, valid_point
+from tessera.functions.grid import valid_point, with_hex_cell
 from tessera.functions.timecols import epoch_to_ntz, ntz_to_epoch
 
 DEFAULT_BUCKET_S = 3600
@@ -31,12 +31,11 @@ def index_pings(pings: DataFrame, resolution: int = 8) -> DataFrame:
     One row per input row, nothing filtered: rows with null or junk coordinates
     keep a null ``hex_id``.
     """
-    return pings.select(
+    base = pings.select(
         F.col("device_id").cast("bigint").alias("device_id"),
         F.col("lat"), F.col("lon"),
-        epoch_to_ntz(F.col("timestamp").cast("bigint")).alias("timestamp"),
-        hex_cell("lat", "lon", resolution).alias("hex_id"),
-    )
+        epoch_to_ntz(F.col("timestamp").cast("bigint")).alias("timestamp"))
+    return with_hex_cell(base, "lat", "lon", resolution)
 
 
 def _points(indexed: DataFrame, bucket_s: int) -> DataFrame:

@@ -12,7 +12,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.grid import hex_cell
+from tessera.functions.grid import with_hex_cell
 from tessera.operators import geo, mobility
 from tessera.plans.common import (PROFILE_SCHEMA, anchor_features, indexed_pings, output,
                                   tables)
@@ -21,9 +21,7 @@ from tessera.sources import sinks
 
 def cell_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every ping with its resolution-8 cell id; the raw epoch time is kept."""
-    pings = tables(spark, tables_dir).pings
-    return pings.select("device_id", "lat", "lon", "timestamp",
-                        hex_cell("lat", "lon", 8).alias("hex_id"))
+    return with_hex_cell(tables(spark, tables_dir).pings, "lat", "lon", 8)
 
 
 def ping_preparation(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -102,15 +100,19 @@ def mobility_by_nearest_city(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cell_profile_resumable_write(spark: SparkSession, tables_dir: str,
-                                 batch_size: int = 50, stop_after: int | None = None) -> DataFrame:
+                                 batch_size: int = 50, batches_per_job: int = 64,
+                                 stop_after: int | None = None) -> DataFrame:
     """Write the cell profile in batches of cells, resuming after a stop.
 
     The profile is computed once over whole trajectories and materialised in
-    the working folder, partitioned by batch; each batch is then copied to its
-    own folder of the output and recorded as finished.  A restart reuses the
-    materialised profile, skips recorded batches and rewrites unrecorded ones
-    in place, so no batch is ever duplicated.  ``stop_after`` ends the run after
-    that many newly written batches (a controlled stop).
+    the working folder, each cell assigned to a batch by a hash of its id.
+    Batches are then copied to the output in waves: one Spark job writes up to
+    ``batches_per_job`` batches, one folder per batch, with dynamic partition
+    overwrite, and only after that job has committed are its batches recorded
+    as finished.  A restart reuses the materialised profile, skips recorded
+    batches and rewrites the others in place, so no batch is ever duplicated
+    or left partial.  ``stop_after`` ends the run after that many newly
+    written batches (a controlled stop).
     """
     root = output(spark, tables_dir, f"cell_profile_batches_{batch_size}")
     staged, out, ledger = f"{root}/staged", f"{root}/profile", f"{root}/finished"
@@ -124,17 +126,18 @@ def cell_profile_resumable_write(spark: SparkSession, tables_dir: str,
         sinks.touch(spark, f"{staged}/READY", str(n_batches))
     n_batches = int(sinks.read_small_text(spark, f"{staged}/READY"))
     finished = set(sinks.list_names(spark, ledger))
-    written = 0
-    for b in range(n_batches):
-        name = f"batch-{b:06d}"
-        if name in finished:
-            continue
-        if stop_after is not None and written >= stop_after:
-            break
-        part = (spark.read.parquet(f"{staged}/by_batch").where(F.col("batch") == b)
-                .select("hex_id", "devices_count", "duration_s"))
-        sinks.write_csv(part.coalesce(1), f"{out}/{name}")
-        sinks.touch(spark, f"{ledger}/{name}")
-        written += 1
+    todo = [b for b in range(n_batches) if f"batch-{b:06d}" not in finished]
+    if stop_after is not None:
+        todo = todo[:stop_after]
+    for i in range(0, len(todo), batches_per_job):
+        wave = todo[i:i + batches_per_job]
+        part = spark.read.parquet(f"{staged}/by_batch").where(F.col("batch").isin(wave))
+        (part.select("hex_id", "devices_count", "duration_s",
+                     F.format_string("%06d", "batch").alias("batch"))
+         .repartition("batch")
+         .write.option("partitionOverwriteMode", "dynamic").mode("overwrite")
+         .option("header", True).partitionBy("batch").csv(out))
+        for b in wave:
+            sinks.touch(spark, f"{ledger}/batch-{b:06d}")
     return (spark.read.schema(PROFILE_SCHEMA).option("header", True)
             .option("recursiveFileLookup", "true").csv(out))
