@@ -34,8 +34,9 @@ def member_column(model: str) -> str:
     return f"pred_{model}"
 
 
-def gbt(model: str, member_params: dict, seed: int = 42) -> GBTRegressor:
-    settings = P.gbt_settings(model, member_params)
+def gbt(model: str, member_params: dict, seed: int = 42,
+        label_variance: float = 0.0) -> GBTRegressor:
+    settings = P.gbt_settings(model, member_params, label_variance)
     # Checkpointing every 10 trees keeps the boosting lineage short; without it a
     # few hundred trees overflow the stack when tasks are serialised.
     return GBTRegressor(featuresCol="features", labelCol="label",
@@ -68,11 +69,12 @@ def fit_ensemble(fit_rows: DataFrame, columns: FeatureColumns, member_params: di
     start = time.time()
     prep = fit_preprocessing(fit_rows, columns)
     train = prep.transform(_labelled(fit_rows, label)).select("features", "label")
+    variance = fit_rows.agg(F.var_pop(F.col(label).cast("double"))).first()[0] or 0.0
     models = list(member_params)
 
     def fit_member(m):
         t = time.time()
-        fitted = gbt(m, member_params[m], seed).fit(train)
+        fitted = gbt(m, member_params[m], seed, variance).fit(train)
         return m, fitted, time.time() - t
 
     if pool is None:

@@ -11,8 +11,13 @@ and mapped onto ``GBTRegressor`` when a model is built:
   step size is half the learning rate;
 * row and column sampling map to ``subsamplingRate`` and a fractional
   ``featureSubsetStrategy``; minimum leaf sizes to ``minInstancesPerNode``;
-* gain thresholds and L1/L2 penalties live on scales MLlib does not share and
-  are kept in the journal only.
+* gain thresholds and L1/L2 penalties live on loss scales MLlib does not
+  share and are kept in the journal only.  In their place every member gets
+  the same scale-free regularisation: a split must reduce its node's target
+  variance by at least ``SPLIT_GAIN_SHARE`` of the label variance of the
+  fitting rows, and a leaf must hold at least ``MIN_LEAF_ROWS`` rows.  Without
+  them, boosting hundreds of unshrunk-leaf trees isolates single rows through
+  near-unique one-hot categories and loses to the mean predictor.
 """
 
 from __future__ import annotations
@@ -24,6 +29,8 @@ import random
 from dataclasses import dataclass
 
 MODELS = ("xgb", "lgbm", "cat")
+SPLIT_GAIN_SHARE = 0.15
+MIN_LEAF_ROWS = 5
 
 
 @dataclass(frozen=True)
@@ -97,8 +104,12 @@ def _num(params: dict, key: str, default=None):
     return None if value is None else float(value)
 
 
-def gbt_settings(model: str, params: dict) -> dict:
-    """``GBTRegressor`` keyword arguments for a member's tuned parameters."""
+def gbt_settings(model: str, params: dict, label_variance: float = 0.0) -> dict:
+    """``GBTRegressor`` keyword arguments for a member's tuned parameters.
+
+    ``label_variance`` is the population variance of the fitting labels; it sets
+    the minimum variance reduction of a split.
+    """
     if model == "cat":
         trees, depth = _num(params, "iterations", 100), _num(params, "depth", 6)
         colsample = _num(params, "colsample_bylevel", 1.0)
@@ -115,7 +126,8 @@ def gbt_settings(model: str, params: dict) -> dict:
         "maxIter": int(trees), "maxDepth": max(1, int(depth)), "stepSize": lr / 2.0,
         "subsamplingRate": float(subsample),
         "featureSubsetStrategy": "all" if colsample >= 1.0 else repr(float(colsample)),
-        "minInstancesPerNode": max(1, int(min_leaf)),
+        "minInstancesPerNode": max(MIN_LEAF_ROWS, int(min_leaf)),
+        "minInfoGain": SPLIT_GAIN_SHARE * max(0.0, float(label_variance)),
     }
 
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -45,3 +48,20 @@ def anchor_features_schema(anchor_list: list[geo.Anchor]) -> T.StructType:
     fields += [T.StructField(a.column, T.DoubleType()) for a in anchor_list]
     fields.append(T.StructField("closest_city", T.StringType()))
     return T.StructType(fields)
+
+
+FORMAT_VERSION = 2  # bump when stored intermediate results change meaning
+
+
+def fingerprint(spark: SparkSession, tables_dir: str, params: dict | None = None) -> str:
+    """Digest of the input files (names, sizes, times) and of ``params``."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(tables_dir)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    listing = []
+    it = fs.listFiles(hpath, True)
+    while it.hasNext():
+        st = it.next()
+        listing.append(f"{st.getPath()}|{st.getLen()}|{st.getModificationTime()}")
+    text = "\n".join(sorted(listing)) + json.dumps(params or {}, sort_keys=True)
+    return hashlib.sha256(f"{text}|{FORMAT_VERSION}".encode()).hexdigest()[:16]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import assembly, cleaning, geo, matching, mobility
 from tessera.plans.common import (anchor_features, anchor_features_schema, anchors,
-                                  indexed_pings, output, tables)
+                                  fingerprint, indexed_pings, output, tables)
 from tessera.sources import sinks
 
 
@@ -149,6 +149,19 @@ def build_feature_table(spark: SparkSession, tables_dir: str,
         profile, anchor_rows, t.quality_of_life, price_summary(spark, tables_dir))
 
 
+def feature_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The feature table, materialised once per state of the input files.
+
+    It is written below the working folder under a fingerprint of the inputs
+    and read back, so model fits and reports read a short lineage and later
+    jobs over the same inputs reuse it; a version counts only once committed.
+    """
+    path = output(spark, tables_dir, f"model_input/{fingerprint(spark, tables_dir)}")
+    if not sinks.path_exists(spark, f"{path}/_SUCCESS"):
+        sinks.write_parquet(build_feature_table(spark, tables_dir), path)
+    return spark.read.parquet(path)
+
+
 def feature_table_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the feature table as Parquet (replaced on rerun) and return it."""
     path = output(spark, tables_dir, "feature_table")
@@ -159,7 +172,7 @@ def feature_table_build(spark: SparkSession, tables_dir: str) -> DataFrame:
 def feature_table_key_check(spark: SparkSession, tables_dir: str,
                             fail: bool = False) -> DataFrame:
     """Cells multiplied by repeated keys; ``fail`` raises if any is reported."""
-    report = assembly.key_copies(build_feature_table(spark, tables_dir),
+    report = assembly.key_copies(feature_rows(spark, tables_dir),
                                  tables(spark, tables_dir).addresses)
     if fail and report.limit(1).count():
         raise ValueError("feature table has cells multiplied by repeated join keys")
@@ -176,7 +189,7 @@ def side_table_key_check(spark: SparkSession, tables_dir: str, fail: bool = Fals
 
 
 def feature_missingness_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return assembly.missingness(build_feature_table(spark, tables_dir))
+    return assembly.missingness(feature_rows(spark, tables_dir))
 
 
 def cell_coverage_report(spark: SparkSession, tables_dir: str) -> DataFrame:

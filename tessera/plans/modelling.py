@@ -11,7 +11,6 @@ of refitting identical models.
 
 from __future__ import annotations
 
-import hashlib
 import json
 import logging
 
@@ -23,8 +22,8 @@ from pyspark.sql import types as T
 
 from tessera.learn import ensemble, journal, preprocess, validation
 from tessera.learn.params import MODELS
-from tessera.plans import features
-from tessera.plans.common import output, tables
+from tessera.plans.common import fingerprint, output, tables
+from tessera.plans.features import feature_rows
 from tessera.sources import sinks
 
 log = logging.getLogger(__name__)
@@ -32,7 +31,6 @@ log = logging.getLogger(__name__)
 KEY, LABEL, FLAG = "hex_id", "cost_of_living", "train"
 FOLDS = 5
 SEED = 42
-FORMAT_VERSION = 1  # bump when the stored intermediate results change meaning
 
 CV_SCHEMA = T.StructType([
     T.StructField("model", T.StringType()), T.StructField("fold", T.IntegerType()),
@@ -41,19 +39,6 @@ CV_SCHEMA = T.StructType([
 ])
 
 
-def feature_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The feature table, materialised once per state of the input files.
-
-    It is written below the working folder under a fingerprint of the inputs
-    and read back, so model fits read a short lineage and later jobs over the
-    same inputs reuse it; a version is used only once its commit marker exists.
-    """
-    path = output(spark, tables_dir, f"model_input/{_fingerprint(spark, tables_dir, {})}")
-    if not sinks.path_exists(spark, f"{path}/_SUCCESS"):
-        sinks.write_parquet(features.build_feature_table(spark, tables_dir), path)
-    return spark.read.parquet(path)
-
-
 def _columns(rows: DataFrame) -> preprocess.FeatureColumns:
     return preprocess.feature_columns(rows, (KEY, LABEL, FLAG))
 
@@ -170,21 +155,6 @@ def member_params(spark: SparkSession, tables_dir: str) -> dict[str, dict]:
     return params_from_store(effective_store(spark, tables_dir))
 
 
-def _fingerprint(spark: SparkSession, tables_dir: str, params: dict) -> str:
-    """Digest of the input files (names, sizes, times) and the member parameters."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(tables_dir)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    listing = []
-    it = fs.listFiles(hpath, True)
-    while it.hasNext():
-        st = it.next()
-        listing.append(f"{st.getPath()}|{st.getLen()}|{st.getModificationTime()}")
-    text = "\n".join(sorted(listing)) + json.dumps(params, sort_keys=True)
-    text += f"|{SEED}|{FOLDS}|{FORMAT_VERSION}"
-    return hashlib.sha256(text.encode()).hexdigest()[:16]
-
-
 def cross_validation(rows: DataFrame, params: dict[str, dict], path: str,
                      reuse: bool = True) -> DataFrame:
     """Fold errors of members and ensemble over the fitting rows of ``rows``,
@@ -203,7 +173,7 @@ def cross_validation(rows: DataFrame, params: dict[str, dict], path: str,
 def _cv_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fold errors of members and ensemble, computed once per fingerprint."""
     params = member_params(spark, tables_dir)
-    path = output(spark, tables_dir, f"cv_runs/{_fingerprint(spark, tables_dir, params)}")
+    path = output(spark, tables_dir, f"cv_runs/{fingerprint(spark, tables_dir, params)}")
     return cross_validation(feature_rows(spark, tables_dir), params, path)
 
 

@@ -50,12 +50,19 @@ def _is_local(spark: SparkSession) -> bool:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder, creating a temporary one only in local mode."""
+    """The session's checkpoint folder, creating a temporary one only in local mode.
+
+    ``spark.checkpoint.dir`` names the shared folder; Spark checkpoints go to a
+    per-application subfolder of it, and this returns the shared folder itself.
+    """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir() or spark.conf.get(CHECKPOINT_CONF, None)
-    if current:
+    base = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
+    if base:
         if sc.getCheckpointDir() is None:
-            sc.setCheckpointDir(current)
+            sc.setCheckpointDir(base)
+        return base
+    current = sc.getCheckpointDir()
+    if current:
         return current
     if not _is_local(spark):
         raise RuntimeError(
@@ -66,11 +73,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def workdir(spark: SparkSession) -> str:
-    """Root folder of every job output written by this library."""
+    """Root folder of every job output written by this library.
+
+    ``spark.tessera.workdir`` if set, else ``<spark.checkpoint.dir>/tessera``, so
+    outputs of one session (a saved model, a journal) are found by the next.
+    """
     root = spark.conf.get(WORKDIR_CONF, None)
     if not root:
-        base = checkpoint_dir(spark)
-        root = base.rstrip("/") + "/tessera"
+        root = checkpoint_dir(spark).rstrip("/") + "/tessera"
         spark.conf.set(WORKDIR_CONF, root)
     return root
 
