@@ -29,7 +29,7 @@ import random
 from dataclasses import dataclass
 
 MODELS = ("xgb", "lgbm", "cat")
-SPLIT_GAIN_SHARE = 0.15
+SPLIT_GAIN_SHARE = 0.3
 MIN_LEAF_ROWS = 5
 
 
