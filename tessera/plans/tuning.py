@@ -52,6 +52,8 @@ def search_space_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 def best_params_upsert(spark: SparkSession, tables_dir: str, model: str = "lgbm") -> DataFrame:
     """Publish a new parameter store with ``model``'s best trial; others unchanged.
 
+    The journal is the given one plus the trials this library appended.
+
     Fails before writing if the model has no finished trial or the store holds
     a model twice.  The store is replaced as a whole (a new committed version).
     """
@@ -60,11 +62,12 @@ def best_params_upsert(spark: SparkSession, tables_dir: str, model: str = "lgbm"
     current = sinks.current_version(spark, store_path)
     store = spark.read.parquet(current) if current else t.param_store
     journal.check_store(store)
-    trials = journal.parse_trials(t.trial_log)
+    log_rows = journal_rows(spark, tables_dir)
+    trials = journal.parse_trials(log_rows)
     best = journal.best_trials(trials).where(F.col("model") == model).collect()
     if not best:
         raise ValueError(f"model {model!r} has no complete trial")
-    row = t.trial_log.where(
+    row = log_rows.where(
         (F.regexp_replace("study_name", "_study$", "") == model)
         & (F.col("trial_number") == best[0]["trial"])).select("params_json").first()
     update = spark.createDataFrame([(model, float(best[0]["score"]), row["params_json"])],
