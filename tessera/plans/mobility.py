@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from tessera.functions.grid import with_hex_cell
 from tessera.operators import geo, mobility
-from tessera.plans.common import (PROFILE_SCHEMA, anchor_features, indexed_pings, output,
-                                  tables)
+from tessera.plans.common import (PROFILE_SCHEMA, anchor_features, fingerprint, indexed_pings,
+                                  output, tables)
 from tessera.sources import sinks
 
 
@@ -114,7 +114,8 @@ def cell_profile_resumable_write(spark: SparkSession, tables_dir: str,
     or left partial.  ``stop_after`` ends the run after that many newly
     written batches (a controlled stop).
     """
-    root = output(spark, tables_dir, f"cell_profile_batches_{batch_size}")
+    root = output(spark, tables_dir,
+                  f"cell_profile_batches_{batch_size}/{fingerprint(spark, tables_dir)}")
     staged, out, ledger = f"{root}/staged", f"{root}/profile", f"{root}/finished"
     if not sinks.path_exists(spark, f"{staged}/READY"):
         profile = mobility.cell_mobility_profile(indexed_pings(spark, tables_dir))

@@ -189,7 +189,9 @@ def ensemble_cv_score(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _model_path(spark: SparkSession, tables_dir: str) -> str:
-    return output(spark, tables_dir, "ensemble_model")
+    """Folder of the saved ensemble for the current inputs and member parameters."""
+    params = member_params(spark, tables_dir)
+    return output(spark, tables_dir, f"ensemble_model/{fingerprint(spark, tables_dir, params)}")
 
 
 def fit_and_save(rows: DataFrame, params: dict[str, dict], path: str) -> PipelineModel:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.learn import ensemble, journal, params, validation
-from tessera.plans.common import output, tables
+from tessera.plans.common import FORMAT_VERSION, output, tables
 from tessera.plans.modelling import FOLDS, KEY, LABEL, _columns, _fit_rows, feature_rows
 from tessera.sources import sinks
 
@@ -18,7 +18,8 @@ log = logging.getLogger(__name__)
 
 
 def _journal_path(spark: SparkSession, tables_dir: str) -> str:
-    return output(spark, tables_dir, "journal")
+    # Trials scored under another version of the member mapping are kept apart.
+    return output(spark, tables_dir, f"journal-v{FORMAT_VERSION}")
 
 
 def journal_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -35,8 +35,17 @@ def test_trajectory_shuffles_pings_once_and_prunes_columns(spark, sf001):
     assert "ReadSchema: struct<device_id:bigint,lat:double,lon:double,timestamp:bigint>" in formatted
 
 
-def test_visitor_count_reads_two_columns(spark, sf001):
+def test_visitor_count_reads_only_needed_columns(spark, sf001):
     df = M.cell_visitors(indexed_pings(spark, sf001))
     formatted = df._jdf.queryExecution().explainString(
         df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
     assert "ReadSchema: struct<device_id:bigint,lat:double,lon:double>" in formatted
+
+
+@pytest.mark.parametrize("job", [features.build_feature_table, features.feature_table_key_check,
+                                 features.cell_coverage_report, features.fuzzy_corrections_audit,
+                                 mobility.mobility_by_nearest_city])
+def test_no_pairwise_joins(spark, sf001, job):
+    plan = _plan(job(spark, sf001))
+    for bad in ("BroadcastNestedLoopJoin", "CartesianProduct", "SinglePartition"):
+        assert bad not in plan, bad
