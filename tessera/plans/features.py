@@ -16,16 +16,19 @@ from tessera.sources import sinks
 
 
 def anchor_distances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lambert ellipsoidal km from every address point to each anchor, one column per anchor."""
     t = tables(spark, tables_dir)
     return geo.anchor_distances(t.addresses, anchors(spark, tables_dir))
 
 
 def anchor_geodesic_distances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Converged geodesic km from every address point to each anchor."""
     t = tables(spark, tables_dir)
     return geo.anchor_distances(t.addresses, anchors(spark, tables_dir), exact=True)
 
 
 def nearest_anchor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The nearest anchor city of every address row."""
     return anchor_features(spark, tables_dir).select("hex_id", "closest_city")
 
 
@@ -37,6 +40,7 @@ def cell_anchor_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def label_by_nearest_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Label statistics of the labelled cells grouped by their nearest anchor city."""
     t = tables(spark, tables_dir)
     closest = geo.cell_closest_city(anchor_features(spark, tables_dir))
     rows = t.train_cells.join(closest, "hex_id", "left")
@@ -48,10 +52,12 @@ def label_by_nearest_city(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def province_code_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Province name of each address's subdivision code; unknown codes fail the job."""
     return cleaning.province_from_code(tables(spark, tables_dir).addresses)
 
 
 def admin_hierarchy_coalesce(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """County, district and neighbourhood from the geocoder's place columns by priority."""
     return cleaning.coalesce_hierarchy(tables(spark, tables_dir).addresses)
 
 
@@ -61,10 +67,12 @@ def _rewritten(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def address_rewrite_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Province, county and district after the ordered first-occurrence rewrites."""
     return _rewritten(spark, tables_dir).select("hex_id", "province", "county", "district")
 
 
 def fuzzy_name_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rewritten names replaced by their best census spelling above the threshold."""
     census = tables(spark, tables_dir).census
     rows = address_rewrite_rules(spark, tables_dir)
     return matching.fuzzy_lookup(rows, census, matching.ADMIN_LEVELS).select(
@@ -72,17 +80,20 @@ def fuzzy_name_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fuzzy_corrections_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every place name the fuzzy lookup changed, with score and row count."""
     census = tables(spark, tables_dir).census
     return matching.fuzzy_corrections(address_rewrite_rules(spark, tables_dir), census,
                                       matching.ADMIN_LEVELS)
 
 
 def normalize_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean province, county, district and neighbourhood per address row."""
     t = tables(spark, tables_dir)
     return matching.normalize_addresses(t.addresses, t.census)
 
 
 def census_ratios(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The census with each yes/no pair turned into the share of yes answers."""
     return cleaning.census_ratios(tables(spark, tables_dir).census)
 
 
@@ -93,10 +104,12 @@ def census_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def census_fallback_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Normalised addresses with census figures, falling back to the county row."""
     return census_rows(spark, tables_dir)
 
 
 def unmatched_addresses_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Addresses whose district finds no census row even after the fallback."""
     rows = matching.fallback_with_before(normalize_addresses(spark, tables_dir),
                                          census_ratios(spark, tables_dir))
     return rows.where(~F.col("census_found")).select(
@@ -105,6 +118,7 @@ def unmatched_addresses_report(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def district_cost_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean label and cell count per normalised district after the fallback."""
     t = tables(spark, tables_dir)
     rows = t.train_cells.join(census_rows(spark, tables_dir), "hex_id", "left")
     return rows.groupBy("province", "county", "district").agg(
@@ -113,23 +127,28 @@ def district_cost_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def price_sentinel_cast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Price text as numbers: the dash becomes null, other text fails the job."""
     return cleaning.cast_prices(tables(spark, tables_dir).prices)
 
 
 def price_mean_impute(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing prices filled with the item's mean over the whole table."""
     return cleaning.impute_means(price_sentinel_cast(spark, tables_dir))
 
 
 def price_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean imputed prices per city."""
     return cleaning.price_summary(tables(spark, tables_dir).prices)
 
 
 def tagged_union(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labelled and scoring cells stacked with a train flag and a double label."""
     t = tables(spark, tables_dir)
     return assembly.tagged_union(t.train_cells, t.test_cells)
 
 
 def city_attribute_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """City indices and mean prices attached through each row's nearest city."""
     t = tables(spark, tables_dir)
     return assembly.city_attributes(anchor_features(spark, tables_dir), t.quality_of_life,
                                     price_summary(spark, tables_dir))
@@ -180,6 +199,7 @@ def feature_table_key_check(spark: SparkSession, tables_dir: str,
 
 
 def side_table_key_check(spark: SparkSession, tables_dir: str, fail: bool = False) -> DataFrame:
+    """Repeated join keys of the side tables; ``fail`` raises if any is found."""
     t = tables(spark, tables_dir)
     report = assembly.side_table_keys(t.census, t.quality_of_life, t.addresses,
                                       t.train_cells, t.test_cells)
@@ -189,10 +209,12 @@ def side_table_key_check(spark: SparkSession, tables_dir: str, fail: bool = Fals
 
 
 def feature_missingness_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing values per feature column, split by the train flag."""
     return assembly.missingness(feature_rows(spark, tables_dir))
 
 
 def cell_coverage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which inputs reach each labelled or scoring cell."""
     t = tables(spark, tables_dir)
     cells_rows = (t.train_cells.select("hex_id", F.lit(True).alias("train"))
                   .unionByName(t.test_cells.select("hex_id", F.lit(False).alias("train"))))

@@ -23,6 +23,7 @@ log = logging.getLogger(__name__)
 
 
 def end_to_end_cost_of_living(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the whole flow and return the submission (hex_id, cost_of_living)."""
     t = tables(spark, tables_dir)
     root = output(spark, tables_dir, "flow")
 

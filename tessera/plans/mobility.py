@@ -32,22 +32,27 @@ def ping_preparation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def visit_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pings that open a visit or lie at their device's latest time."""
     return mobility.visit_compaction(indexed_pings(spark, tables_dir))
 
 
 def dwell_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seconds from entering a cell to entering the next visit, per visit."""
     return mobility.dwell_times(indexed_pings(spark, tables_dir))
 
 
 def cell_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct devices per cell, a null device counting once."""
     return mobility.cell_visitors(indexed_pings(spark, tables_dir))
 
 
 def approx_cell_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct devices per cell from HyperLogLog sketches."""
     return mobility.approx_cell_visitors(indexed_pings(spark, tables_dir))
 
 
 def cell_median_dwell(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact median dwell per cell over whole trajectories."""
     return mobility.cell_median_dwell(mobility.dwell_times(indexed_pings(spark, tables_dir)))
 
 
@@ -59,10 +64,12 @@ def cell_mobility_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_median_dwell(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cell profile with a sketch-based median dwell."""
     return mobility.cell_mobility_profile(indexed_pings(spark, tables_dir), approx_median=True)
 
 
 def distinct_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct cells with their ping counts."""
     return mobility.distinct_cells(indexed_pings(spark, tables_dir))
 
 
@@ -72,19 +79,23 @@ def _cells(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def pings_in_labelled_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Indexed pings whose cell is a labelled or scoring cell."""
     return mobility.pings_in_cells(indexed_pings(spark, tables_dir), _cells(spark, tables_dir))
 
 
 def labelled_cell_mobility(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mobility profile of exactly the labelled and scoring cells."""
     profile = mobility.cell_mobility_profile(indexed_pings(spark, tables_dir))
     return mobility.labelled_cell_mobility(profile, _cells(spark, tables_dir))
 
 
 def device_trajectory_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-device ping, visit, cell, time-span and dwell totals."""
     return mobility.device_trajectory_summary(indexed_pings(spark, tables_dir))
 
 
 def ping_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw ping rows counted by defect class."""
     return mobility.ping_quality_report(tables(spark, tables_dir).pings)
 
 

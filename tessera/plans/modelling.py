@@ -44,6 +44,7 @@ def _columns(rows: DataFrame) -> preprocess.FeatureColumns:
 
 
 def train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feature-table rows split into fitting and scoring roles."""
     rows = feature_rows(spark, tables_dir)
     n_features = len([c for c in rows.columns if c not in (KEY, LABEL, FLAG)])
     split = rows.where(F.col(FLAG).isNotNull())
@@ -62,11 +63,13 @@ def _score_rows(rows: DataFrame) -> DataFrame:
 
 
 def cv_fold_assignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fitting rows assigned to five contiguous folds in key order."""
     folded = validation.assign_folds(_fit_rows(feature_rows(spark, tables_dir)), FOLDS, KEY)
     return folded.select(KEY, "fold")
 
 
 def standardize_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Long form of the standardised numeric features."""
     rows = feature_rows(spark, tables_dir)
     cols = _columns(rows)
     stats = preprocess.numeric_stats(_fit_rows(rows), cols.numeric)
@@ -122,6 +125,7 @@ def cv_baseline_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def mean_baseline_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every scoring row predicted by the mean fitting label."""
     rows = feature_rows(spark, tables_dir)
     mean = _fit_rows(rows).agg(F.avg(LABEL)).first()[0]
     return _score_rows(rows).select(KEY, F.lit(mean).cast("double").alias(LABEL))
@@ -152,6 +156,7 @@ def params_from_store(store: DataFrame) -> dict[str, dict]:
 
 
 def member_params(spark: SparkSession, tables_dir: str) -> dict[str, dict]:
+    """Tuned parameters of the three members after upserting the journal's best."""
     return params_from_store(effective_store(spark, tables_dir))
 
 
@@ -178,11 +183,13 @@ def _cv_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def gbt_member_cv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fold errors of each boosted member."""
     cv = _cv_run(spark, tables_dir).where(F.col("model") != "ensemble")
     return cv.select("model", "fold", "rows", "rmse", (-F.col("rmse")).alias("neg_rmse"))
 
 
 def ensemble_cv_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fold errors of the averaged ensemble with fit and score times."""
     cv = _cv_run(spark, tables_dir).where(F.col("model") == "ensemble")
     return cv.select("fold", "rows", "rmse", (-F.col("rmse")).alias("neg_rmse"),
                      "fit_time_s", "score_time_s")
@@ -204,11 +211,13 @@ def fit_and_save(rows: DataFrame, params: dict[str, dict], path: str) -> Pipelin
 
 
 def fit_final_model(spark: SparkSession, tables_dir: str) -> PipelineModel:
+    """Fit the ensemble on all fitting rows and save it."""
     return fit_and_save(feature_rows(spark, tables_dir), member_params(spark, tables_dir),
                         _model_path(spark, tables_dir))
 
 
 def log_scores(scores: DataFrame) -> None:
+    """Log per-fold and mean cross-validation scores."""
     rows = scores.orderBy("fold").collect()
     for r in rows:
         log.info("fold %d: rmse %.6f (%d rows)", r["fold"], r["rmse"], r["rows"])

@@ -18,17 +18,20 @@ def _source(tables_dir: str) -> str:
 
 
 def streaming_ping_indexing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Indexed pings appended exactly once as ping files arrive."""
     root = output(spark, tables_dir, "stream_index")
     return stream.index_stream(spark, _source(tables_dir), f"{root}/table", f"{root}/checkpoint")
 
 
 def streaming_cell_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cell profile kept current as ping files arrive, late rows included."""
     root = output(spark, tables_dir, "stream_dwells")
     stream.track_dwells(spark, _source(tables_dir), root)
     return stream.current_profile(spark, root)
 
 
 def streaming_dwell_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dwell rows kept current as ping files arrive, late rows included."""
     root = output(spark, tables_dir, "stream_dwells")
     stream.track_dwells(spark, _source(tables_dir), root)
     return stream.current_dwells(spark, root)

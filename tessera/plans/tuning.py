@@ -35,18 +35,22 @@ def journal_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def trial_log_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed trials with a parameter map."""
     return journal.parse_trials(tables(spark, tables_dir).trial_log)
 
 
 def best_trial(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each model's best finished trial."""
     return journal.best_trials(trial_log_parse(spark, tables_dir))
 
 
 def trial_history_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trial counts by state, best score and last finish per model."""
     return journal.history_summary(trial_log_parse(spark, tables_dir))
 
 
 def search_space_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trial parameters missing, unknown or outside the search space."""
     return journal.space_audit(trial_log_parse(spark, tables_dir))
 
 
