@@ -63,6 +63,7 @@ def test_province_lookup_is_strict(spark):
 
 
 def test_rewrite_rules_first_occurrence_only(spark):
+    # Invented address values that exercise each rule.
     rows = [("1", None, "x", "Ibarra Ibarra"), ("2", None, "Sangolqui Sangolqui", "San Miguel De Ibarra"),
             ("3", None, None, "Parroquia Durán"), ("4", None, None, "El Parroquia Santo Domingo")]
     df = spark.createDataFrame(rows, "hex_id string, province string, county string, district string")
@@ -136,6 +137,7 @@ def test_fuzzy_golden(spark):
 
 def test_fuzzy_matches_brute_force(spark):
     rng = random.Random(7)
+    # Place names and their corrupted variants below are made up for the test.
     base = ["San Miguel De Ibarra", "Santo Domingo", "Rumiñahui", "Mejía", "Eloy Alfaro",
             "Pichincha", "Los Ríos", "Alto Lloyó", "La Bove", "El Oro", "Nueva Loja", "Tena"]
     vocab = base + ["SAN MIGUEL DE IBARRA", "Alto Lloya", "Oro El"]

@@ -20,6 +20,7 @@ TINY = {
 
 
 def _rows(spark, n=60):
+    """A made-up feature table with a weak signal, missing values and a null category."""
     data = [(f"c{i:03d}", float(i % 7) / 10 + (0.3 if i % 3 == 0 else 0.0), i % 7 * 1.0,
              None if i % 11 == 0 else float(i % 5), ["a", "b", None][i % 3], i % 2 == 0)
             for i in range(n)]

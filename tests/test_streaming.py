@@ -12,7 +12,10 @@ from tessera.streaming import pings as S
 
 
 def _ping_files(spark, folder, n_files=3, seed=5):
-    """Small ping files; later files hold pings that belong earlier in time."""
+    """Small ping files; later files hold pings that belong earlier in time.
+
+    The devices, coordinates and times are made up for the test.
+    """
     rng = random.Random(seed)
     rows = []
     for _ in range(300):
