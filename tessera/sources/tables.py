@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from tessera.sources.sinks import path_exists
+
 # Item columns of the scraped price table, in table order.
 PRICE_ITEMS = [
     "meal_inexpensive_restaurant", "meal_for_two_mid_range", "fast_food_combo",
@@ -72,13 +74,20 @@ def table_path(folder: str, name: str, fmt: str = "parquet") -> str:
     return f"{folder.rstrip('/')}/{name}.{fmt}"
 
 
-def read_table(spark: SparkSession, folder: str, name: str, fmt: str = "parquet") -> DataFrame:
+def read_table(spark: SparkSession, folder: str, name: str, fmt: str = "auto") -> DataFrame:
     """Read one input table with its declared schema.
 
     Parquet files are read with the schema so that a file whose column types
-    drifted fails loudly instead of changing the plan; CSV files need a header.
+    drifted fails loudly instead of changing the plan; CSV files need a header
+    and are parsed with the declared types, so cell ids stay text.  ``auto``
+    takes ``<name>.parquet`` if present and ``<name>.csv`` otherwise.
     """
     schema = SCHEMAS[name]
+    if fmt == "auto":
+        fmt = "parquet"
+        if not path_exists(spark, table_path(folder, name, "parquet")) and path_exists(
+                spark, table_path(folder, name, "csv")):
+            fmt = "csv"
     path = table_path(folder, name, fmt)
     if fmt == "parquet":
         return spark.read.schema(schema).parquet(path)
@@ -91,7 +100,7 @@ def read_table(spark: SparkSession, folder: str, name: str, fmt: str = "parquet"
 class Tables:
     """Lazy access to the input tables of one folder."""
 
-    def __init__(self, spark: SparkSession, folder: str, fmt: str = "parquet"):
+    def __init__(self, spark: SparkSession, folder: str, fmt: str = "auto"):
         self.spark, self.folder, self.fmt = spark, folder, fmt
 
     def __getattr__(self, name: str) -> DataFrame:

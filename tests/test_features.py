@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import random
 import unicodedata
 
@@ -11,6 +12,7 @@ import pytest
 from tessera.functions.grid import hex_cell
 from tessera.functions.timecols import epoch_to_ntz
 from tessera.operators import assembly, cleaning, geo, matching
+from tessera.plans import features as feature_jobs
 
 ANCHORS = [geo.Anchor("Cuenca", -2.90, -79.00, 1), geo.Anchor("Guayaquil", -2.19, -79.89, 2),
            geo.Anchor("Quito", -0.22, -78.51, 3)]
@@ -200,3 +202,15 @@ def test_city_join_suffixes_clashes(spark):
     out = assembly.join_on_city(left, right)
     assert out.columns == ["hex_id", "closest_city", "hex_id_right", "v"]
     assert out.count() == 2  # repeated right keys multiply rows
+
+
+def test_jobs_read_csv_tables(spark, sf0001, scratch):
+    folder = os.path.join(scratch, "csv_tables")
+    for name in ("prices", "census"):
+        spark.read.parquet(os.path.join(sf0001, f"{name}.parquet")).write.option(
+            "header", True).csv(os.path.join(folder, f"{name}.csv"))
+    from_csv = sorted(tuple(r) for r in feature_jobs.price_summary(spark, folder).collect())
+    from_parquet = sorted(tuple(r) for r in feature_jobs.price_summary(spark, sf0001).collect())
+    assert from_csv == from_parquet
+    assert (feature_jobs.census_ratios(spark, folder).count()
+            == feature_jobs.census_ratios(spark, sf0001).count())
