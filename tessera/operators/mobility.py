@@ -186,20 +186,22 @@ def labelled_cell_mobility(profile: DataFrame, cells: DataFrame) -> DataFrame:
 
 
 def device_trajectory_summary(indexed: DataFrame, bucket_s: int = DEFAULT_BUCKET_S) -> DataFrame:
-    """Per device: pings, visits, cells, first and last time and total dwell."""
+    """Per device: pings, visits, cells, first and last time and total dwell.
+
+    Every kept ping but a device's final one opens exactly one dwell row, so
+    visits are the dwell rows plus one and need no second pass over the pings.
+    """
     pts = _points(indexed, bucket_s)
     base = pts.groupBy("device_id").agg(
         F.count(F.lit(1)).alias("pings"),
         F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen"))
     cells = (pts.select("device_id", "hex_id").distinct()
              .groupBy("device_id").agg(F.count(F.lit(1)).alias("cells")))
-    visits = (_kept_pings(indexed, bucket_s).groupBy("device_id")
-              .agg(F.count(F.lit(1)).alias("visits")))
     dwell = dwell_times(indexed, bucket_s).groupBy("device_id").agg(
-        F.sum("dwell_s").alias("dwell_s"))
-    return (base.join(visits, "device_id", "left").join(cells, "device_id", "left")
-            .join(dwell, "device_id", "left")
-            .select("device_id", "pings", F.coalesce("visits", F.lit(0)).alias("visits"),
+        F.count(F.lit(1)).alias("dwells"), F.sum("dwell_s").alias("dwell_s"))
+    return (base.join(cells, "device_id", "left").join(dwell, "device_id", "left")
+            .select("device_id", "pings",
+                    (F.coalesce("dwells", F.lit(0)) + F.lit(1)).cast("bigint").alias("visits"),
                     "cells", "first_seen", "last_seen",
                     F.coalesce("dwell_s", F.lit(0)).cast("bigint").alias("dwell_s")))
 
