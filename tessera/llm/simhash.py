@@ -27,6 +27,8 @@ BITS = 64
 SEED = 42
 _BLOCKS = 4
 _CHUNK = 1 << 16
+_ROWS = 1 << 12
+_VARIANTS = 1 << 20
 
 
 def simhash(words: list[bytes], shingle: int = 3) -> int:
@@ -65,36 +67,80 @@ def with_fingerprints(docs: DataFrame, text_col: str, shingle: int, name: str) -
     return docs.mapInArrow(add, T.StructType([*docs.schema, T.StructField(name, T.LongType())]))
 
 
-def _signed(value: int) -> int:
-    return value - (1 << BITS) if value >> (BITS - 1) else value
-
-
-def _balls(distance: int) -> list[tuple[int, int]]:
+def _balls(distance: int) -> np.ndarray:
     """(bits kept, bits flipped) of every variant that a fingerprint emits."""
     full = (1 << BITS) - 1
     width = BITS // _BLOCKS
     blanks = [((1 << width) - 1) << (width * j) for j in range(_BLOCKS)] if distance % 2 else [0]
-    return [(full ^ blank, sum(1 << i for i in flips))
-            for blank in blanks
-            for k in range(distance // 2 + 1)
-            for flips in combinations([i for i in range(BITS) if not blank >> i & 1], k)]
+    return np.array([(full ^ blank, sum(1 << i for i in flips))
+                     for blank in blanks
+                     for k in range(distance // 2 + 1)
+                     for flips in combinations([i for i in range(BITS) if not blank >> i & 1], k)],
+                    np.uint64).T
 
 
 def linked_pairs(fingerprints: DataFrame, distance: int) -> DataFrame:
-    """Pairs ``(a, b)`` of distinct ``fingerprint`` values at most ``distance`` bits apart.
+    """Links ``(a, b)`` between distinct ``fingerprint`` values at most ``distance`` bits apart.
 
-    Every such pair comes out at least once.
+    Variants are shuffled packed, by a hash of the variant, into as many buckets as keep
+    each small.  Where variants collide and the fingerprints are near enough, they are
+    linked, and a bucket gives no more links than connect what it has linked.
     """
-    balls = _balls(distance)
-    variants = F.array(*[
-        F.col("fingerprint").bitwiseAND(F.lit(_signed(keep))).bitwiseXOR(F.lit(_signed(flip)))
-        for keep, flip in balls])
-    emitted = fingerprints.select("fingerprint", F.explode(variants).alias("variant"))
-    left = emitted.select("variant", F.col("fingerprint").alias("a"))
-    right = emitted.select("variant", F.col("fingerprint").alias("b"))
-    near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= distance
-    return (left.join(right, "variant").where((F.col("a") < F.col("b")) & near)
-            .select("a", "b").distinct())
+    kept, flipped = _balls(distance)
+    buckets = fingerprints.count() * len(kept) // _VARIANTS + 1
+
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            every = batch.column(0).to_numpy().view(np.uint64)
+            for start in range(0, len(every), _ROWS):
+                prints = every[start:start + _ROWS]
+                variants = ((prints[:, None] & kept) ^ flipped).ravel()
+                bucket = ((variants * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(24))
+                          % np.uint64(buckets)).astype(np.int32)
+                order = np.argsort(bucket, kind="stable")
+                cuts = np.flatnonzero(np.diff(bucket[order])) + 1
+                parts = np.split(order, cuts)
+                yield pa.RecordBatch.from_arrays([
+                    pa.array([bucket[part[0]] for part in parts], pa.int32()),
+                    pa.array([variants[part].tobytes() for part in parts], pa.binary()),
+                    pa.array([prints[part // len(kept)].tobytes() for part in parts], pa.binary()),
+                ], names=["bucket", "variants", "prints"])
+
+    def collide(table: pa.Table) -> pa.Table:
+        variants, prints = (np.frombuffer(b"".join(x.as_py() for x in table.column(name)), np.uint64)
+                            for name in ("variants", "prints"))
+        order = np.lexsort((prints, variants))
+        links = _links(variants[order], prints[order], distance).view(np.int64)
+        return pa.table({"a": links[:, 0], "b": links[:, 1]})
+
+    return (fingerprints.mapInArrow(emit, "bucket int, variants binary, prints binary")
+            .groupBy("bucket").applyInArrow(collide, "a long, b long").distinct())
+
+
+def _links(variants: np.ndarray, prints: np.ndarray, distance: int) -> np.ndarray:
+    """A spanning forest of the near pairs among fingerprints with equal variants, sorted."""
+    above: dict[int, int] = {}
+
+    def root(x: int) -> int:
+        while (y := above.get(x, x)) != x:
+            above[x] = above.get(y, y)
+            x = y
+        return x
+
+    links = []
+    apart, first = 1, np.flatnonzero(variants[1:] == variants[:-1])
+    while len(first):
+        a, b = prints[first], prints[first + apart]
+        near = np.bitwise_count(a ^ b) <= distance
+        for x, y in zip(a[near].tolist(), b[near].tolist(), strict=True):
+            x, y = root(x), root(y)
+            if x != y:
+                above[y] = x
+                links.append((x, y))
+        apart += 1
+        first = first[first + apart < len(variants)]
+        first = first[variants[first] == variants[first + apart]]
+    return np.array(links, np.uint64).reshape(-1, 2)
 
 
 def near_duplicate_classes(docs: DataFrame, id_col: str, text_col: str, *, shingle: int = 3,

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 import uuid
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +24,12 @@ _PIECE = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 _CUT = re.compile(f"(?<=[^{_SPACE}]) ")
 _BLOCK_CHARS = 1 << 20
 _LONGEST_CACHED = 64
+_ENDS = ".,;:!?$%&#*"
+_LATIN_END = "\u0130"
+# Byte-level vocabularies write bytes that are no visible Latin-1 characters as the
+# letters from U+0100 on, in ascending order.
+_HIDDEN = [*range(33), *range(127, 161), 173]
+_BYTE_LETTERS = {byte: 256 + i for i, byte in enumerate(_HIDDEN)}
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -110,8 +116,8 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.most_pieces = most_pieces
-        # Byte-level vocabularies write a leading space as this letter.
-        self.space = "Ġ" if self.tokenizer.token_to_id("Ġthe") is not None else ""
+        # Whether a leading space is part of a word's ids.
+        self.space = self.tokenizer.token_to_id("Ġthe") is not None
         self.lower = self.tokenizer.normalizer is not None
         self.known = _Pieces(self)
 
@@ -142,31 +148,42 @@ class TextEncoder:
     def whole(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
-    def piece(self, piece: str) -> tuple[int, ...]:
-        """Ids of one piece; plain ASCII letters need no splitting or normalising."""
-        letters = piece[1:] if piece[0] == " " else piece
-        if letters.isascii() and letters.isalpha():
-            letters = letters.lower() if self.lower else letters
-            if self.space and piece[0] == " ":
-                letters = self.space + letters
-            return tuple(token.id for token in self.tokenizer.model.tokenize(letters))
-        return tuple(self.whole(piece))
+    def piece(self, piece: str) -> bytes:
+        """Ids of one piece; plain Latin letters need no splitting or normalising.
+
+        Punctuation after the letters is a token of its own to every split pattern.
+        """
+        letters = piece.rstrip(_ENDS)
+        word = letters.removeprefix(" ")
+        if not word.isalpha() or max(word) >= _LATIN_END:
+            return _packed(self.whole(piece))
+        if len(letters) < len(piece):
+            return self.known[letters] + self.known[piece[len(letters):]]
+        word = word.lower() if self.lower else word
+        if self.space and len(word) < len(letters):
+            word = " " + word
+        plain = word.encode().decode("latin-1").translate(_BYTE_LETTERS)
+        return _packed([token.id for token in self.tokenizer.model.tokenize(plain)])
 
     def _block(self, text: str) -> np.ndarray:
         if len(self.known) > self.most_pieces:
             self.known.clear()
         found = map(self.known.__getitem__, _PIECE.findall(text))
-        return np.fromiter(chain.from_iterable(found), np.uint32)
+        return np.frombuffer(b"".join(found), np.uint32)
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"{len(ids)}I", *ids)
 
 
 class _Pieces(dict):
-    """Ids by piece, filled on demand."""
+    """Packed ids by piece, filled on demand."""
 
     def __init__(self, encoder: TextEncoder):
         super().__init__()
         self.encoder = encoder
 
-    def __missing__(self, piece: str) -> tuple[int, ...]:
+    def __missing__(self, piece: str) -> bytes:
         ids = self.encoder.piece(piece)
         if len(piece) <= _LONGEST_CACHED:
             self[piece] = ids
