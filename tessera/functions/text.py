@@ -17,12 +17,12 @@ from pyspark.sql import functions as F
 def _accent_table() -> tuple[str, str]:
     """Accented Latin letters and their base letters, derived from Unicode decomposition.
 
-    Covers Latin-1 Supplement through Latin Extended-B (U+00C0 to U+024F): every
+    Covers all Latin blocks with such letters (U+00C0 to U+024F and U+1E00 to U+1EFF): every
     letter whose canonical decomposition starts with an ASCII letter followed by
     combining marks maps to that ASCII letter.
     """
     src, dst = [], []
-    for cp in range(0x00C0, 0x0250):
+    for cp in (*range(0x00C0, 0x0250), *range(0x1E00, 0x1F00)):
         ch = chr(cp)
         parts = unicodedata.normalize("NFD", ch)
         if len(parts) > 1 and parts[0].isascii() and parts[0].isalpha():

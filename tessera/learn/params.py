@@ -13,11 +13,9 @@ and mapped onto ``GBTRegressor`` when a model is built:
   ``featureSubsetStrategy``; minimum leaf sizes to ``minInstancesPerNode``;
 * gain thresholds and L1/L2 penalties live on loss scales MLlib does not
   share and are kept in the journal only.  In their place every member gets
-  the same scale-free regularisation: a split must reduce its node's target
+  the same scale-free threshold: a split must reduce its node's target
   variance by at least ``SPLIT_GAIN_SHARE`` of the label variance of the
-  fitting rows, and a leaf must hold at least ``MIN_LEAF_ROWS`` rows.  Without
-  them, boosting hundreds of unshrunk-leaf trees isolates single rows through
-  near-unique one-hot categories and loses to the mean predictor.
+  fitting rows.
 """
 
 from __future__ import annotations
@@ -30,7 +28,6 @@ from dataclasses import dataclass
 
 MODELS = ("xgb", "lgbm", "cat")
 SPLIT_GAIN_SHARE = 0.3
-MIN_LEAF_ROWS = 5
 
 
 @dataclass(frozen=True)
@@ -126,7 +123,7 @@ def gbt_settings(model: str, params: dict, label_variance: float = 0.0) -> dict:
         "maxIter": int(trees), "maxDepth": max(1, int(depth)), "stepSize": lr / 2.0,
         "subsamplingRate": float(subsample),
         "featureSubsetStrategy": "all" if colsample >= 1.0 else repr(float(colsample)),
-        "minInstancesPerNode": max(MIN_LEAF_ROWS, int(min_leaf)),
+        "minInstancesPerNode": max(1, int(min_leaf)),
         "minInfoGain": SPLIT_GAIN_SHARE * max(0.0, float(label_variance)),
     }
 

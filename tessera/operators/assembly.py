@@ -4,8 +4,8 @@ The feature table is the labelled and scoring cells, left-joined in order to the
 census-matched addresses, the mobility profile and the anchor features (all
 keyed by ``hex_id``), then to the city quality indices and mean prices through
 the nearest city.  Joins on ``hex_id`` share one hash partitioning, so each
-cell-keyed input is shuffled once; the city tables are small fixed tables and
-are broadcast only after a row-count check.
+cell-keyed input is shuffled once; the city tables are small fixed tables,
+and Spark broadcasts them when their size allows.
 """
 
 from __future__ import annotations
@@ -15,18 +15,6 @@ from pyspark.sql import functions as F
 
 from tessera.operators.cleaning import strict_double
 
-BROADCAST_ROW_LIMIT = 100_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast hint for a table proven to hold at most ``max_rows`` rows.
-
-    Larger tables are returned unchanged and joined the ordinary way.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
 
 def tagged_union(train_cells: DataFrame, test_cells: DataFrame) -> DataFrame:
     """Labelled rows flagged ``train = true`` stacked on scoring rows, label as double."""
@@ -48,7 +36,7 @@ def join_on_city(left: DataFrame, right: DataFrame, left_key: str = "closest_cit
     renamed = right.select(F.col(right_key).alias("__key"), *[
         F.col(f"`{c}`").alias(c + suffix if c in taken else c)
         for c in right.columns if c != right_key])
-    joined = left.join(broadcast_if_small(renamed), F.col(left_key) == F.col("__key"), "left")
+    joined = left.join(renamed, F.col(left_key) == F.col("__key"), "left")
     return joined.drop("__key")
 
 

@@ -45,8 +45,8 @@ REWRITE_RULES = {
                  ("first", "Santo Domingo", "Santo Domingo De Los Colorados")],
 }
 
-# A plain decimal number: sign, digits, optional fraction, optional exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# A plain decimal number: sign, digits, optional fraction, optional exponent; nothing else.
+DECIMAL_PATTERN = r"\A[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 
 def strict_lookup(col: Column, mapping: dict[str, str], what: str) -> Column:

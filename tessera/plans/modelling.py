@@ -22,13 +22,13 @@ from pyspark.sql import types as T
 
 from tessera.learn import ensemble, journal, preprocess, validation
 from tessera.learn.params import MODELS
-from tessera.plans.common import fingerprint, output, tables
+from tessera.plans.common import FORMAT_VERSION, fingerprint, output, tables
 from tessera.plans.features import feature_rows
 from tessera.sources import sinks
 
 log = logging.getLogger(__name__)
 
-KEY, LABEL, FLAG = "hex_id", "cost_of_living", "train"
+KEY, LABEL, FLAG, FOLD = "hex_id", "cost_of_living", "train", "fold"
 FOLDS = 5
 SEED = 42
 
@@ -40,7 +40,8 @@ CV_SCHEMA = T.StructType([
 
 
 def _columns(rows: DataFrame) -> preprocess.FeatureColumns:
-    return preprocess.feature_columns(rows, (KEY, LABEL, FLAG))
+    """Features of the rows: every column but key, label, flag and fold number."""
+    return preprocess.feature_columns(rows, (KEY, LABEL, FLAG, FOLD))
 
 
 def train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -133,16 +134,40 @@ def mean_baseline_predictions(spark: SparkSession, tables_dir: str) -> DataFrame
 
 # Parameter store -----------------------------------------------------------------
 
+def journal_path(spark: SparkSession, tables_dir: str) -> str:
+    """Folder of the trials that this library added under the current member mapping."""
+    return output(spark, tables_dir, f"journal-v{FORMAT_VERSION}")
+
+
+def journal_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The given journal plus the trials this library appended."""
+    given = tables(spark, tables_dir).trial_log
+    path = journal_path(spark, tables_dir)
+    done = [n for n in sinks.list_names(spark, path)
+            if sinks.path_exists(spark, f"{path}/{n}/_SUCCESS")]
+    if not done:
+        return given
+    added = spark.read.schema(journal.TRIAL_SCHEMA).parquet(*[f"{path}/{n}" for n in done])
+    return given.unionByName(added)
+
+
+def published_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The parameter store as last published, or the given one."""
+    current = sinks.current_version(spark, output(spark, tables_dir, "param_store"))
+    store = spark.read.parquet(current) if current else tables(spark, tables_dir).param_store
+    journal.check_store(store)
+    return store
+
+
 def effective_store(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The parameter store after upserting every model that has finished trials."""
-    t = tables(spark, tables_dir)
-    journal.check_store(t.param_store)
-    best = journal.best_trials(journal.parse_trials(t.trial_log))
-    trials = t.trial_log.select(
+    """The published store after upserting every model that has finished trials."""
+    log_rows = journal_rows(spark, tables_dir)
+    best = journal.best_trials(journal.parse_trials(log_rows))
+    trials = log_rows.select(
         F.regexp_replace("study_name", "_study$", "").alias("model"),
         F.col("trial_number").alias("trial"), "params_json")
     best = best.join(trials, ["model", "trial"]).dropDuplicates(["model"])
-    return journal.upsert_best(t.param_store, best)
+    return journal.upsert_best(published_store(spark, tables_dir), best)
 
 
 def params_from_store(store: DataFrame) -> dict[str, dict]:
@@ -196,9 +221,8 @@ def ensemble_cv_score(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _model_path(spark: SparkSession, tables_dir: str) -> str:
-    """Folder of the saved ensemble for the current inputs and member parameters."""
-    params = member_params(spark, tables_dir)
-    return output(spark, tables_dir, f"ensemble_model/{fingerprint(spark, tables_dir, params)}")
+    """Folder of the saved ensemble; new inputs can be scored with it."""
+    return output(spark, tables_dir, f"ensemble_model-v{FORMAT_VERSION}")
 
 
 def fit_and_save(rows: DataFrame, params: dict[str, dict], path: str) -> PipelineModel:
@@ -240,13 +264,6 @@ def score_rows(rows: DataFrame, model: PipelineModel) -> DataFrame:
                       F.col(ensemble.PREDICTION).alias(LABEL))
 
 
-def _scored(spark: SparkSession, tables_dir: str, model: PipelineModel) -> DataFrame:
-    rows = _score_rows(feature_rows(spark, tables_dir))
-    out = ensemble.score(model, rows, list(MODELS))
-    return out.select(KEY, *[ensemble.member_column(m) for m in MODELS],
-                      F.col(ensemble.PREDICTION).alias(LABEL))
-
-
 def ensemble_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score the unlabelled cells with the saved model (fitted if absent) and
     write the submission CSV."""
@@ -255,7 +272,7 @@ def ensemble_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
         model = PipelineModel.load(path)
     else:
         model = fit_final_model(spark, tables_dir)
-    scored = _scored(spark, tables_dir, model)
+    scored = score_rows(feature_rows(spark, tables_dir), model)
     sub = output(spark, tables_dir, "submission")
     sinks.write_csv(scored.select(KEY, LABEL), sub)
     return scored
@@ -266,4 +283,4 @@ def model_reload_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = _model_path(spark, tables_dir)
     if not sinks.path_exists(spark, f"{path}/metadata"):
         raise FileNotFoundError(f"no saved model at {path}")
-    return _scored(spark, tables_dir, PipelineModel.load(path)).select(KEY, LABEL)
+    return score_rows(feature_rows(spark, tables_dir), PipelineModel.load(path)).select(KEY, LABEL)

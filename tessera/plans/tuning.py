@@ -10,30 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.learn import ensemble, journal, params, validation
-from tessera.plans.common import FORMAT_VERSION, output, tables
-from tessera.plans.modelling import FOLDS, KEY, LABEL, _columns, _fit_rows, feature_rows
+from tessera.plans.common import output, tables
+from tessera.plans.modelling import (
+    FOLDS, KEY, LABEL, _columns, _fit_rows, feature_rows, journal_path, journal_rows,
+    published_store)
 from tessera.sources import sinks
 
 log = logging.getLogger(__name__)
 
 
-def _journal_path(spark: SparkSession, tables_dir: str) -> str:
-    # Trials scored under another version of the member mapping are kept apart.
-    return output(spark, tables_dir, f"journal-v{FORMAT_VERSION}")
-
-
-def journal_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The given journal plus the trials this library appended."""
-    given = tables(spark, tables_dir).trial_log
-    path = _journal_path(spark, tables_dir)
-    done = [n for n in sinks.list_names(spark, path)
-            if sinks.path_exists(spark, f"{path}/{n}/_SUCCESS")]
-    if not done:
-        return given
-    added = spark.read.schema(journal.TRIAL_SCHEMA).parquet(*[f"{path}/{n}" for n in done])
-    return given.unionByName(added)
-
-
 def trial_log_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed trials with a parameter map."""
     return journal.parse_trials(tables(spark, tables_dir).trial_log)
@@ -62,11 +47,8 @@ def best_params_upsert(spark: SparkSession, tables_dir: str, model: str = "lgbm"
     Fails before writing if the model has no finished trial or the store holds
     a model twice.  The store is replaced as a whole (a new committed version).
     """
-    t = tables(spark, tables_dir)
     store_path = output(spark, tables_dir, "param_store")
-    current = sinks.current_version(spark, store_path)
-    store = spark.read.parquet(current) if current else t.param_store
-    journal.check_store(store)
+    store = published_store(spark, tables_dir)
     log_rows = journal_rows(spark, tables_dir)
     trials = journal.parse_trials(log_rows)
     best = journal.best_trials(trials).where(F.col("model") == model).collect()
@@ -83,7 +65,7 @@ def best_params_upsert(spark: SparkSession, tables_dir: str, model: str = "lgbm"
 
 
 def hyperparameter_search(spark: SparkSession, tables_dir: str, model: str = "cat",
-                          target: int = 2, seed: int = 42) -> DataFrame:
+                          target: int = 2, seed: int = 42, publish: bool = False) -> DataFrame:
     """Run trials of ``model`` until ``target`` of them are complete.
 
     Trial numbers continue after the highest one in the journal and each
@@ -91,6 +73,7 @@ def hyperparameter_search(spark: SparkSession, tables_dir: str, model: str = "ca
     that stops and restarts proposes the same parameters as one that does not.
     Every finished trial is appended to the journal at once as its own
     committed write; a trial cut short leaves nothing behind and is redone.
+    With ``publish`` the best trial goes to the parameter store at the end.
     """
     study = f"{model}_study"
     rows = None
@@ -117,6 +100,8 @@ def hyperparameter_search(spark: SparkSession, tables_dir: str, model: str = "ca
             [(study, number, "COMPLETE", score, json.dumps(trial_params), started, finished)],
             journal.TRIAL_SCHEMA)
         trial.coalesce(1).write.mode("overwrite").parquet(
-            f"{_journal_path(spark, tables_dir)}/{study}-{number:06d}")
+            f"{journal_path(spark, tables_dir)}/{study}-{number:06d}")
+    if publish:
+        best_params_upsert(spark, tables_dir, model)
     parsed = journal.parse_trials(journal_rows(spark, tables_dir))
     return parsed.where(F.col("model") == model)

@@ -89,8 +89,10 @@ def job_dir(spark: SparkSession, tables_dir: str, *parts: str) -> str:
     """Output folder of one job for one input folder.
 
     Outputs of different input folders never mix: the folder name carries a
-    short digest of the input path.
+    short digest of the fully qualified input path.
     """
-    digest = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:10]
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(tables_dir)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    digest = hashlib.sha1(str(files.makeQualified(path)).encode()).hexdigest()[:10]
     name = os.path.basename(os.path.normpath(tables_dir)) or "tables"
     return "/".join([workdir(spark).rstrip("/"), f"{name}-{digest}", *parts])

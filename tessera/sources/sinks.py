@@ -68,18 +68,6 @@ def read_small_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def rename(spark: SparkSession, src: str, dst: str) -> bool:
-    fs, hsrc, jvm = _fs(spark, src)
-    return bool(fs.rename(hsrc, jvm.org.apache.hadoop.fs.Path(dst)))
-
-
-def remove_own(spark: SparkSession, path: str) -> None:
-    """Delete a folder that this library created itself in the same run."""
-    fs, hpath, _ = _fs(spark, path)
-    if fs.exists(hpath):
-        fs.delete(hpath, True)
-
-
 def _versions(spark: SparkSession, path: str) -> list[str]:
     return [n for n in list_names(spark, path) if n.startswith("v") and n[1:].isdigit()]
 
