@@ -77,40 +77,44 @@ def shared_intervals(text: np.ndarray, length: int) -> np.ndarray:
     """Number of the interval of each place: places with the same number start equal
     strings of ``length`` symbols.  ``text`` has symbols from 0 to 256.
     """
-    order, held = _sorted_places(text, length)
+    order = _sorted_places(text, length)
     before = text[order - 1]  # the transform; the text is read as a ring
     extended = np.argsort(before.astype(np.int16), kind="stable")
     symbols = before[extended]
-    new_symbol = np.concatenate([[True], symbols[1:] != symbols[:-1]])
-    starts = np.zeros(len(text), bool)
-    starts[0] = True
-    for _ in range(length):
-        # A row and the next one with the same symbol before it go on together unless
-        # an interval ends between them.
-        intervals = np.cumsum(starts, dtype=np.int32)[extended]
-        starts = new_symbol.copy()
-        starts[1:] |= intervals[1:] != intervals[:-1]
+    starts = np.concatenate([[True], symbols[1:] != symbols[:-1]])
+    # A row and the one above it go on together unless an interval ends between the rows
+    # that they extend.  Rows that start an interval go on starting one.
+    rows = np.flatnonzero(~starts)
+    upper, lower = extended[rows - 1], extended[rows]
+    for _ in range(length - 1):
+        intervals = np.cumsum(starts, dtype=np.int32)
+        apart = np.flatnonzero(intervals.take(upper) != intervals.take(lower))
+        starts[rows[apart]] = True
+        if len(apart) > len(rows) // 8:  # most of these have been apart for a while
+            together = ~starts[rows]
+            rows, upper, lower = rows[together], upper[together], lower[together]
     numbers = np.empty(len(text), np.int64)
     numbers[order] = np.cumsum(starts) - 1
     return numbers
 
 
-def _sorted_places(text: np.ndarray, length: int) -> tuple[np.ndarray, int]:
+def _sorted_places(text: np.ndarray, length: int) -> np.ndarray:
     """Places of a ring of symbols, sorted by the ``length`` symbols or more that follow."""
-    rank, held = text.astype(np.int64), 1
-    while held < 4:
-        rank = rank << 9 * held | np.roll(rank, -held)
-        held *= 2
+    rank, held, bits, join = text.astype(np.int64), 1, 9, 7
     while True:
-        order = np.argsort(rank, kind="stable")
+        # As many neighbouring ranks as fit in 63 bits make the next, longer key.
+        key = rank
+        for k in range(1, join):
+            key = key << bits | np.roll(rank, -k * held)
+        held *= join
+        order = np.argsort(key)
         if held >= length:
-            return order, held
-        found = rank[order]
-        new = np.concatenate([[0], np.cumsum(found[1:] != found[:-1])])
-        rank = np.empty_like(new)
-        rank[order] = new
-        rank = rank << 32 | np.roll(rank, -held)
-        held *= 2
+            return order
+        found = key[order]
+        rank = np.empty_like(found)
+        rank[order] = np.concatenate([[0], np.cumsum(found[1:] != found[:-1])])
+        bits = max(1, int(rank.max()).bit_length())
+        join = max(2, min(63 // bits, -(-length // held)))
 
 
 def strip_repeats(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, dict[str, str]]:
