@@ -65,26 +65,3 @@ def with_hex_cell(df: DataFrame, lat: str = "lat", lon: str = "lon", resolution:
     cell = F.concat_ws(":", F.lit(str(resolution)), cube_q.cast("bigint").cast("string"),
                        cube_r.cast("bigint").cast("string"))
     return staged.withColumn(name, F.when(valid_point(la, lo), cell)).drop(*tmp)
-
-
-def hex_cell(lat: Column | str, lon: Column | str, resolution: int = 8) -> Column:
-    """Cell id of a point as one expression, null for null, NaN or out-of-range
-    coordinates.  Prefer ``with_hex_cell`` on large tables."""
-    lat = F.col(lat) if isinstance(lat, str) else lat
-    lon = F.col(lon) if isinstance(lon, str) else lon
-    e = edge_km(resolution)
-    x = F.lit(EARTH_RADIUS_KM) * F.radians(lon) / F.lit(e)
-    y = F.lit(EARTH_RADIUS_KM) * F.sin(F.radians(lat)) / F.lit(e)
-    q = x / F.lit(math.sqrt(3.0)) - y / F.lit(3.0)
-    r = F.lit(2.0) * y / F.lit(3.0)
-    s = -q - r
-    rq, rr, rs = (F.floor(v + F.lit(0.5)) for v in (q, r, s))
-    dq, dr, ds = F.abs(rq - q), F.abs(rr - r), F.abs(rs - s)
-    q_fix = (dq > dr) & (dq > ds)
-    r_fix = ~q_fix & (dr > ds)
-    cube_q = F.when(q_fix, -rr - rs).otherwise(rq)
-    cube_r = F.when(r_fix, -rq - rs).otherwise(rr)
-    cell = F.concat_ws(":", F.lit(str(resolution)),
-                       cube_q.cast("bigint").cast("string"),
-                       cube_r.cast("bigint").cast("string"))
-    return F.when(valid_point(lat, lon), cell)

@@ -15,8 +15,8 @@ from pyspark.sql import types as T
 
 from tessera.learn.params import MODELS, SEARCH_SPACES
 
-# A key and its raw value text inside a flat JSON object.
-_PAIR = r'"((?:[^"\\]|\\.)*)"\s*:\s*("(?:[^"\\]|\\.)*"|[^,}\s]+)'
+# A key and the text of the number that follows it.
+_NUMBER = r'"((?:[^"\\]|\\.)*)"\s*:\s*(-?[0-9][0-9.eE+-]*)'
 
 TRIAL_SCHEMA = T.StructType([
     T.StructField("study_name", T.StringType()), T.StructField("trial_number", T.LongType()),
@@ -29,14 +29,19 @@ TRIAL_SCHEMA = T.StructType([
 
 def params_map(json_text):
     """JSON object text to map<string,string>: numbers exactly as written,
-    strings unquoted, JSON null as null; anything but an object gives null."""
+    strings unquoted, JSON null as null, nested values as JSON text.  The last of
+    repeated keys counts.  Anything but an object gives null."""
     parsed = F.from_json(json_text, "map<string,string>")
-    keys = F.regexp_extract_all(json_text, F.lit(_PAIR), 1)
-    raws = F.regexp_extract_all(json_text, F.lit(_PAIR), 2)
-    values = F.transform(F.arrays_zip(keys.alias("k"), raws.alias("v")), lambda kv: F.when(
-        kv["v"] == "null", F.lit(None).cast("string")).when(
-        kv["v"].startswith('"'), parsed[kv["k"]]).otherwise(kv["v"]))
-    return F.when(parsed.isNotNull(), F.map_from_arrays(keys, values))
+    keys, numbers = (F.regexp_extract_all(json_text, F.lit(_NUMBER), i) for i in (1, 2))
+    written = F.arrays_zip(keys.alias("key"), numbers.alias("text"))
+
+    def as_written(key, value):
+        # Parsing rewrites numbers (0.10 becomes 0.1); take the text of the same number.
+        same = F.filter(written, lambda x: (x["key"] == key) & (
+            x["text"].try_cast("double") == value.try_cast("double")))
+        return F.coalesce(F.try_element_at(same, F.lit(-1))["text"], value)
+
+    return F.transform_values(parsed, as_written)
 
 
 def parse_trials(trial_log: DataFrame) -> DataFrame:

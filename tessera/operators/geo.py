@@ -1,10 +1,8 @@
 """Anchor-city features: distance from each point to each anchor, and the nearest one.
 
-Anchors form a small fixed table (a handful of cities).  Its rows become literal
-constants of the plan, one distance column per anchor, so distances are pure
-projections inside whole-stage code generation and need no join at all.  The
-anchor table is read with a size check: it must stay small enough to be a
-list of constants.
+Each anchor is a column of the result, so the anchor table is part of the schema and
+the driver has to read it.  Its rows become literal constants of the plan: distances are
+pure projections inside whole-stage code generation and need no join.
 """
 
 from __future__ import annotations
@@ -16,8 +14,6 @@ from pyspark.sql import functions as F
 
 from tessera.functions.geodesy import geodesic_km, lambert_km
 
-MAX_ANCHORS = 64
-
 
 @dataclass(frozen=True)
 class Anchor:
@@ -31,11 +27,9 @@ class Anchor:
         return f"{self.name.lower()}_km"
 
 
-def load_anchors(anchors: DataFrame, limit: int = MAX_ANCHORS) -> list[Anchor]:
-    """Anchor rows ordered by priority, refusing tables beyond ``limit`` rows."""
-    rows = anchors.select("name", "lat", "lon", "priority").limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"anchor table holds more than {limit} rows")
+def load_anchors(anchors: DataFrame) -> list[Anchor]:
+    """Anchor rows ordered by priority; each names one distance column."""
+    rows = anchors.select("name", "lat", "lon", "priority").collect()
     found = sorted((Anchor(r["name"], float(r["lat"]), float(r["lon"]), int(r["priority"]))
                     for r in rows), key=lambda a: (a.priority, a.name))
     columns = [a.column for a in found]

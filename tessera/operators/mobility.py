@@ -39,13 +39,18 @@ def index_pings(pings: DataFrame, resolution: int = 8) -> DataFrame:
 
 
 def _points(indexed: DataFrame, bucket_s: int) -> DataFrame:
-    """Pings that take part in trajectories, with epoch seconds and time bucket."""
+    """Pings that take part in trajectories, with epoch seconds and time bucket.
+
+    Every step below asks for exactly these columns, so that Spark shuffles the pings
+    once and reuses the exchange; timestamps are made from the seconds at the end.
+    """
     t = ntz_to_epoch("timestamp")
     return (indexed
             .where(F.col("device_id").isNotNull() & F.col("hex_id").isNotNull()
                    & F.col("timestamp").isNotNull())
-            .select("device_id", "hex_id", "timestamp", t.alias("t"))
-            .withColumn("b", F.floor(F.col("t") / F.lit(bucket_s))))
+            .select("device_id", "hex_id", t.alias("t"))
+            .withColumn("b", F.floor(F.col("t") / F.lit(bucket_s)))
+            .where("b is not null"))  # joins on b ask for this on one side only
 
 
 def _bucket_window() -> Window:
@@ -73,7 +78,7 @@ def _kept_pings(indexed: DataFrame, bucket_s: int) -> DataFrame:
     keep = prev.isNull() | (F.col("hex_id") != prev) | (F.col("t") == F.col("device_last_t"))
     return (local.join(edges, ["device_id", "b"])
             .where(keep)
-            .select("device_id", "hex_id", "timestamp", "t", "b"))
+            .select("device_id", "hex_id", "t", "b"))
 
 
 def visit_compaction(indexed: DataFrame, bucket_s: int = DEFAULT_BUCKET_S) -> DataFrame:
@@ -82,7 +87,8 @@ def visit_compaction(indexed: DataFrame, bucket_s: int = DEFAULT_BUCKET_S) -> Da
     Per device, pings are ordered by timestamp, ties by ``hex_id``; pings with a
     null device, cell or time take no part.
     """
-    return _kept_pings(indexed, bucket_s).select("device_id", "hex_id", "timestamp")
+    return _kept_pings(indexed, bucket_s).select(
+        "device_id", "hex_id", epoch_to_ntz("t").alias("timestamp"))
 
 
 def _dwell_rows(indexed: DataFrame, bucket_s: int) -> DataFrame:
@@ -96,7 +102,7 @@ def _dwell_rows(indexed: DataFrame, bucket_s: int) -> DataFrame:
     nxt = F.coalesce(F.col("next_local"), F.col("next_bucket_t"))
     return (local.join(firsts, ["device_id", "b"])
             .where(nxt.isNotNull())
-            .select("device_id", "hex_id", F.col("timestamp").alias("entered"),
+            .select("device_id", "hex_id", epoch_to_ntz("t").alias("entered"),
                     (nxt - F.col("t")).cast("bigint").alias("dwell_s")))
 
 
@@ -194,7 +200,7 @@ def device_trajectory_summary(indexed: DataFrame, bucket_s: int = DEFAULT_BUCKET
     pts = _points(indexed, bucket_s)
     base = pts.groupBy("device_id").agg(
         F.count(F.lit(1)).alias("pings"),
-        F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen"))
+        epoch_to_ntz(F.min("t")).alias("first_seen"), epoch_to_ntz(F.max("t")).alias("last_seen"))
     cells = (pts.select("device_id", "hex_id").distinct()
              .groupBy("device_id").agg(F.count(F.lit(1)).alias("cells")))
     dwell = dwell_times(indexed, bucket_s).groupBy("device_id").agg(

@@ -181,10 +181,17 @@ def feature_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def feature_table_build(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the feature table as Parquet (replaced on rerun) and return it."""
+def feature_table_build(spark: SparkSession, tables_dir: str,
+                        unique_keys: bool = False) -> DataFrame:
+    """Write the feature table as Parquet (replaced on rerun) and return it.
+
+    With ``unique_keys`` the job fails before it writes anything if a side table
+    repeats a join key, which would multiply rows.
+    """
+    if unique_keys:
+        side_table_key_check(spark, tables_dir, fail=True)
     path = output(spark, tables_dir, "feature_table")
-    sinks.write_parquet(build_feature_table(spark, tables_dir), path)
+    sinks.write_parquet(feature_rows(spark, tables_dir), path)
     return spark.read.parquet(path)
 
 

@@ -30,6 +30,7 @@ log = logging.getLogger(__name__)
 
 KEY, LABEL, FLAG, FOLD = "hex_id", "cost_of_living", "train", "fold"
 FOLDS = 5
+ENCODING_SPLITS = 32
 SEED = 42
 
 CV_SCHEMA = T.StructType([
@@ -85,22 +86,34 @@ def standardize_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def one_hot_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Long form of the one-hot encoding: one row per row, feature and kept category."""
-    rows = feature_rows(spark, tables_dir)
-    cols = _columns(rows)
-    cats = preprocess.categories(_fit_rows(rows), cols.categorical)
-    kept = []
-    for c, values in cats.items():
-        for v in (values[1:] if len(values) == 2 else values):
-            kept.append((c, v))
-    schema = "feature string, category string"
-    cat_table = spark.createDataFrame(kept, schema) if kept else spark.createDataFrame([], schema)
-    values = rows.where(F.col(FLAG).isNotNull()).select(KEY, FLAG, F.explode(F.array(*[
-        F.struct(F.lit(c).alias("feature"), F.col(f"`{c}`").cast("string").alias("v"))
-        for c in cols.categorical])).alias("fv")).select(KEY, FLAG, "fv.feature", "fv.v")
-    joined = values.join(F.broadcast(cat_table) if len(kept) <= 100_000 else cat_table, "feature")
-    return joined.select(KEY, FLAG, "feature", "category",
-                         F.when(F.col("v").eqNullSafe(F.col("category")), 1.0).otherwise(0.0)
-                         .alias("indicator"))
+    return one_hot_rows(feature_rows(spark, tables_dir))
+
+
+def one_hot_rows(rows: DataFrame) -> DataFrame:
+    """One-hot indicators of every text column, with categories from the fitting rows.
+
+    Null is a category of its own, and of exactly two categories the first in code-point
+    order (null last) is left out.  Rows and categories of a feature meet in
+    ``ENCODING_SPLITS`` parts, so that no task gets a whole feature.
+    """
+    def long_form(part: DataFrame) -> DataFrame:
+        pairs = [F.struct(F.lit(c).alias("feature"), F.col(f"`{c}`").cast("string").alias("v"))
+                 for c in _columns(rows).categorical]
+        empty = F.array().cast("array<struct<feature:string,v:string>>")
+        return (part.select(KEY, FLAG, F.explode(F.array(*pairs) if pairs else empty).alias("fv"))
+                .select(KEY, FLAG, "fv.feature", "fv.v"))
+
+    found = long_form(_fit_rows(rows)).select("feature", F.col("v").alias("category")).distinct()
+    sizes = found.groupBy("feature").agg(F.count(F.lit(1)).alias("n"), F.min("category").alias("first"))
+    kept = (found.join(sizes, "feature")
+            .where((F.col("n") != 2) | ~F.col("category").eqNullSafe(F.col("first")))
+            .select("feature", "category",
+                    F.explode(F.sequence(F.lit(0), F.lit(ENCODING_SPLITS - 1))).alias("split")))
+    values = long_form(rows.where(F.col(FLAG).isNotNull())).withColumn(
+        "split", F.pmod(F.hash(KEY), F.lit(ENCODING_SPLITS)))
+    same = F.col("v").eqNullSafe(F.col("category"))
+    return values.join(kept, ["feature", "split"]).select(
+        KEY, FLAG, "feature", "category", F.when(same, 1.0).otherwise(0.0).alias("indicator"))
 
 
 def feature_preprocessing(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ import unicodedata
 
 import pytest
 
-from tessera.functions.grid import hex_cell
+from tessera.functions.grid import with_hex_cell
 from tessera.functions.timecols import epoch_to_ntz
 from tessera.operators import assembly, cleaning, geo, matching
 from tessera.plans import features as feature_jobs
@@ -50,8 +50,8 @@ def test_nearest_anchor_ties_and_missing(spark):
 
 def test_cell_id_and_epoch(spark):
     df = spark.createDataFrame([(-3.0, -80.2, 1700000000)], "lat double, lon double, t bigint")
-    row = df.select(hex_cell("lat", "lon").alias("h"), epoch_to_ntz("t").alias("ts")).first()
-    assert row.h == "8:-9457:-417"
+    row = with_hex_cell(df).withColumn("ts", epoch_to_ntz("t")).first()
+    assert row.hex_id == "8:-9457:-417"
     assert row.ts == dt.datetime(2023, 11, 14, 22, 13, 20)
 
 

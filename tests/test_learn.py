@@ -85,6 +85,13 @@ def test_trial_parameters_repeat_and_stay_in_space():
             assert p.contains(str(a[p.name])), (model, p.name)
 
 
+def test_parameter_text_keeps_numbers_and_nested_values(spark):
+    rows = spark.createDataFrame([(0, '{"a": [1, 2], "b": 0.10, "c": "0.50", "d": {"b": 7}}'),
+                                  (1, '{"a": 1, "a": 2.0}'), (2, "[1]")], "i int, text string")
+    got = [r.p for r in rows.orderBy("i").select(journal.params_map("text").alias("p")).collect()]
+    assert got == [{"a": "[1,2]", "b": "0.10", "c": "0.50", "d": '{"b":7}'}, {"a": "2.0"}, None]
+
+
 def test_journal_parse_best_and_upsert(spark):
     log = spark.createDataFrame([
         ("xgb_study", 0, "COMPLETE", -0.2, '{"n_estimators": 100, "learning_rate": 0.10}'),

@@ -25,10 +25,11 @@ def test_no_python_and_no_single_partition(spark, sf001, job):
 
 def test_trajectory_shuffles_pings_once_and_prunes_columns(spark, sf001):
     df = M.dwell_times(indexed_pings(spark, sf001))
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    # The only exchanges of full ping rows are keyed by (device, time bucket).
-    assert "hashpartitioning(device_id" in plan
-    assert "Window" in plan
+    df.collect()
+    # Once run, the plan shows which exchanges were reused: all but one of the pings'.
+    ran = _plan(df).split("== Initial Plan ==")[0]
+    assert "== Final Plan ==" in ran
+    assert ran.count("FileScan") == 1
     formatted = df._jdf.queryExecution().explainString(
         df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
     assert "PushedFilters: [IsNotNull(timestamp), IsNotNull(device_id)]" in formatted
