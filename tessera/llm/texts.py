@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import os
 import re
-import struct
 import uuid
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,6 +30,7 @@ _LATIN_END = "\u0130"
 # letters from U+0100 on, in ascending order.
 _HIDDEN = [*range(33), *range(127, 161), 173]
 _BYTE_LETTERS = {byte: 256 + i for i, byte in enumerate(_HIDDEN)}
+_SPACE_LETTER = chr(_BYTE_LETTERS[32])
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -110,7 +111,7 @@ class TextEncoder:
 
     _open: dict[str, TextEncoder] = {}
 
-    def __init__(self, path: str, most_pieces: int = 400_000):
+    def __init__(self, path: str, most_pieces: int = 1_000_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
@@ -155,14 +156,17 @@ class TextEncoder:
         """
         letters = piece.rstrip(_ENDS)
         word = letters.removeprefix(" ")
-        if not word.isalpha() or max(word) >= _LATIN_END:
+        if not word.isalpha() or not word.isascii() and max(word) >= _LATIN_END:
             return _packed(self.whole(piece))
         if len(letters) < len(piece):
             return self.known[letters] + self.known[piece[len(letters):]]
         word = word.lower() if self.lower else word
         if self.space and len(word) < len(letters):
             word = " " + word
-        plain = word.encode().decode("latin-1").translate(_BYTE_LETTERS)
+        if word.isascii():
+            plain = word.replace(" ", _SPACE_LETTER)
+        else:
+            plain = word.encode().decode("latin-1").translate(_BYTE_LETTERS)
         return _packed([token.id for token in self.tokenizer.model.tokenize(plain)])
 
     def _block(self, text: str) -> np.ndarray:
@@ -173,7 +177,7 @@ class TextEncoder:
 
 
 def _packed(ids: list[int]) -> bytes:
-    return struct.pack(f"{len(ids)}I", *ids)
+    return array("I", ids).tobytes()
 
 
 class _Pieces(dict):
