@@ -54,6 +54,7 @@ class GatedNetwork:
 
     def __init__(self, classes: int, parameters: list[np.ndarray] | None = None):
         dice = np.random.default_rng(0)
+        self.words_learned = 0  # words behind its gradient steps
         wide = 3 * HIDDEN
         shapes = [(classes + 1, wide), (HIDDEN, wide), (HIDDEN, classes), (classes,)]
         self.parameters = parameters or [
@@ -91,19 +92,28 @@ class GatedNetwork:
         error[np.arange(len(error)), wanted.ravel()] -= 1
         error *= (weight.ravel() / max(1.0, weight.sum()))[:, None]
         back = (error @ out.T).reshape(len(read), -1, HIDDEN)
-        into, within = np.zeros_like(embed), np.zeros_like(inner)
+        reached = np.empty((*read.shape, 3 * HIDDEN), back.dtype)
         later = np.zeros_like(state)
-        for (words, before, update, reset, kept, fresh), direct in zip(
-                reversed(notes), back[::-1], strict=True):
-            later = later + direct
-            to_fresh = later * update * (1 - fresh ** 2)
-            to_kept = to_fresh @ inner[:, 2 * HIDDEN:].T
-            to_gates = np.concatenate([later * (fresh - before) * update * (1 - update),
-                                       to_kept * before * reset * (1 - reset)], axis=1)
-            within[:, :2 * HIDDEN] += before.T @ to_gates
-            within[:, 2 * HIDDEN:] += kept.T @ to_fresh
-            np.add.at(into, words, np.concatenate([to_gates, to_fresh], axis=1))
-            later = later * (1 - update) + to_kept * reset + to_gates @ inner[:, :2 * HIDDEN].T
+        outward = np.ascontiguousarray(inner.T)
+        for i in range(len(read) - 1, -1, -1):
+            _, before, update, reset, kept, fresh = notes[i]
+            later = later + back[i]
+            moved = later * update
+            to_fresh = np.multiply(moved, 1 - fresh * fresh, out=reached[i, :, 2 * HIDDEN:])
+            to_kept = to_fresh @ outward[2 * HIDDEN:]
+            back_kept = to_kept * reset
+            to_gates = reached[i, :, :2 * HIDDEN]
+            to_gates[:, :HIDDEN] = moved * (fresh - before) * (1 - update)
+            to_gates[:, HIDDEN:] = back_kept * before * (1 - reset)
+            later = later - moved + back_kept + to_gates @ outward[:2 * HIDDEN]
+        reached = reached.reshape(-1, 3 * HIDDEN)
+        befores, kepts = (np.concatenate([note[k] for note in notes]) for k in (1, 4))
+        within = np.concatenate([befores.T @ reached[:, :2 * HIDDEN],
+                                 kepts.T @ reached[:, 2 * HIDDEN:]], axis=1)
+        # Summed by class as one product, which is faster than adding row by row.
+        marks = np.zeros((len(embed), len(reached)), reached.dtype)
+        marks[read.ravel(), np.arange(len(reached))] = 1
+        into = marks @ reached
         return [into, within, every.T @ error, error.sum(axis=0)], state
 
 
@@ -193,20 +203,21 @@ def _unpack(flat: np.ndarray, like: list[np.ndarray]) -> list[np.ndarray]:
     return [part.reshape(p.shape) for part, p in zip(parts, like, strict=True)]
 
 
-def train_network(docs: DataFrame, text_col: str, classes: Classes, *, share: float = 0.04,
+def train_network(docs: DataFrame, id_col: str, text_col: str, classes: Classes, *,
                   rounds: int = ROUNDS, rate: float = 0.01) -> GatedNetwork:
-    """Train on ``share`` of the documents, other ones in every round.
+    """Train on every document once; each round takes its part of them.
 
     In a round each partition takes gradient steps on its documents from the common
     parameters, and the results are averaged by the number of words behind them.
-    Only the parameters travel, whose size is fixed.
+    Only the parameters travel, whose size is fixed.  Copies of a text under different
+    ids are spread over the rounds.
     """
     spark = docs.sparkSession
     network = GatedNetwork(classes.size)
     for number in range(rounds):
         given = spark.sparkContext.broadcast((classes, network.parameters))
-        part = F.pmod(F.xxhash64(text_col, F.lit("round")), F.lit(1000)) / 1000.0
-        chosen = docs.where((part >= number * share) & (part < (number + 1) * share))
+        part = F.pmod(F.xxhash64(id_col, text_col, F.lit("round")), F.lit(rounds))
+        chosen = docs.where(part == number)
 
         def train(batches: Iterator[pa.RecordBatch], given=given,
                   rate=rate / (1 + number)) -> Iterator[pa.RecordBatch]:
@@ -224,7 +235,9 @@ def train_network(docs: DataFrame, text_col: str, classes: Classes, *, share: fl
                  .groupBy("cell").agg(F.sum("value").alias("value")).toPandas())
         if len(cells):
             flat = cells.set_index("cell").value.sort_index().to_numpy()
+            learned = network.words_learned + int(flat[-1])
             network = GatedNetwork(classes.size, _unpack(flat[:-1] / flat[-1], network.parameters))
+            network.words_learned = learned
     return network
 
 
@@ -284,7 +297,7 @@ def _class_logs(counts: DataFrame, classes: Classes) -> np.ndarray:
 
 
 def score_documents(docs: DataFrame, id_col: str, text_col: str, training: Column, *,
-                    known_words: int = KNOWN_WORDS, share: float = 0.04) -> DataFrame:
+                    known_words: int = KNOWN_WORDS) -> DataFrame:
     """Log-likelihood of every document under the corpus counts and under the network.
 
     The documents for which ``training`` holds give the counts and train the network.
@@ -297,7 +310,7 @@ def score_documents(docs: DataFrame, id_col: str, text_col: str, training: Colum
     counts = stored(count_words(taught, text_col), "word-counts")
     tokens, vocabulary = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     classes = word_classes(counts)
-    network = train_network(taught, text_col, classes, share=share)
+    network = train_network(taught, id_col, text_col, classes)
     # A table of bounded size; the words beyond it are looked up by a join.
     top = counts.orderBy(F.desc("n"), "word").limit(known_words).toPandas()
     known = dict(zip(map(bytes, top.word), np.log10(top.n + ADDED).tolist(), strict=True))

@@ -233,7 +233,7 @@ def test_network_gradients_match_differences():
 
 def test_language_model_counts_every_token(docs):
     rows = recurrent_lm.score_documents(docs, "doc_id", "text", F.col("doc_id") % 2 == 0,
-                                        known_words=5, share=0.3).where("id is not null").collect()
+                                        known_words=5).where("id is not null").collect()
     taught = Counter()
     for r in docs.where("doc_id % 2 = 0").collect():
         taught.update([*texts.words_of(r["text"]), b"\n"])
@@ -245,3 +245,9 @@ def test_language_model_counts_every_token(docs):
         assert row["n_known"] == sum(w in taught for w in words)
         assert row["base_score"] == pytest.approx(base)
         assert np.isfinite(row["score"])
+
+
+def test_network_learns_from_every_document_once(docs):
+    classes = recurrent_lm.word_classes(recurrent_lm.count_words(docs, "text"))
+    network = recurrent_lm.train_network(docs, "doc_id", "text", classes)
+    assert network.words_learned == sum(len(texts.words_of(r["text"])) + 1 for r in docs.collect())
