@@ -141,6 +141,11 @@ def strip_repeats(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFram
             doc = doc.as_py()
             yield _LAST if doc is None else doc, _bytes(text.as_py())
 
+    def in_order(table: pa.Table) -> pa.Table:
+        """Rows by id and text, so that a row has the same number whenever its chunk is read."""
+        keys = [(doc, data.tobytes()) for doc, data in documents(table)]
+        return table.take(pa.array(sorted(range(len(keys)), key=keys.__getitem__), pa.int64()))
+
     def find_anchors(table: pa.Table) -> pa.Table:
         found = [np.unique(_by_part(anchor_runs(data)[0], parts)) for _, data in documents(table)]
         codes, counts = np.unique(np.concatenate(found), return_counts=True)
@@ -171,7 +176,7 @@ def strip_repeats(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFram
                           | np.uint64(part.as_py() << 32))
         wanted = np.sort(np.concatenate(shared))
         found: dict[int, dict[bytes, list[int]]] = {}
-        for doc, data in documents(table) if len(wanted) else ():
+        for row, (doc, data) in enumerate(documents(in_order(table)) if len(wanted) else ()):
             codes, firsts, ends = anchor_runs(data)
             codes = _by_part(codes, parts)
             at = np.minimum(np.searchsorted(wanted, codes), len(wanted) - 1)
@@ -180,9 +185,9 @@ def strip_repeats(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFram
             for part, first, end in zip((codes[use] >> np.uint64(32)).tolist(),
                                         firsts[use].tolist(), ends[use].tolist(), strict=True):
                 found.setdefault(part, {}).setdefault(
-                    whole[first:end + LENGTH - 1], []).extend((doc, first))
+                    whole[first:end + LENGTH - 1], []).extend((doc, row, first))
         rows = [(part, table.column(chunk_name)[0].as_py(), b"".join(strings),
-                 _ints(map(len, strings)), _ints(len(x) // 2 for x in strings.values()),
+                 _ints(map(len, strings)), _ints(len(x) // 3 for x in strings.values()),
                  _ints(n for x in strings.values() for n in x))
                 for part, strings in found.items()]
         columns = zip(*rows, strict=True) if rows else [[]] * 6
@@ -191,18 +196,19 @@ def strip_repeats(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFram
 
     def find_repeats(table: pa.Table) -> pa.Table:
         numbers: dict[bytes, int] = {}
-        chunk, string, doc, first = ([] for _ in range(4))
+        chunk, string, doc, place, first = ([] for _ in range(5))
         for row in table.to_pylist():
             ends = np.cumsum(np.frombuffer(row["lengths"], "<i8"))
             data = row["strings"]
             own = [numbers.setdefault(data[a:b], len(numbers))
                    for a, b in zip([0, *ends[:-1].tolist()], ends.tolist(), strict=True)]
-            places = np.frombuffer(row["places"], "<i8").reshape(-1, 2)
+            places = np.frombuffer(row["places"], "<i8").reshape(-1, 3)
             string.append(np.repeat(own, np.frombuffer(row["counts"], "<i8")))
             chunk.append(np.full(len(places), row["chunk"]))
             doc.append(places[:, 0])
-            first.append(places[:, 1])
-        chunk, string, doc, first = map(np.concatenate, (chunk, string, doc, first))
+            place.append(places[:, 1])
+            first.append(places[:, 2])
+        chunk, string, doc, place, first = map(np.concatenate, (chunk, string, doc, place, first))
         owner = np.full(len(numbers), _LAST)
         np.minimum.at(owner, string, doc)
         lengths = np.fromiter(map(len, numbers), np.int64, len(numbers))
@@ -217,14 +223,14 @@ def strip_repeats(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFram
         taken = np.flatnonzero(inside & (least[interval] < owner[of_string]))
         # Later documents lose the whole string, and its first one what others had before.
         late = doc > owner[string]
-        whole = np.stack([chunk, doc, first, first + lengths[string]])[:, late]
+        whole = np.stack([chunk, place, first, first + lengths[string]])[:, late]
         heads = np.flatnonzero(~late)
         by_string = heads[np.argsort(string[heads], kind="stable")]
         begin = np.searchsorted(string[by_string], of_string[taken], "left")
         count = np.searchsorted(string[by_string], of_string[taken], "right") - begin
         each = by_string[np.repeat(begin - np.cumsum(count) + count, count) + np.arange(count.sum())]
         at = first[each] + np.repeat(taken - starts[of_string[taken]], count)
-        spans = np.concatenate([whole, np.stack([chunk[each], doc[each], at, at + LENGTH])], axis=1)
+        spans = np.concatenate([whole, np.stack([chunk[each], place[each], at, at + LENGTH])], axis=1)
         spans = _merged(spans[:, np.lexsort(spans[[2, 1, 0]])])
         cuts = np.flatnonzero(spans[0][1:] != spans[0][:-1]) + 1
         groups = np.split(spans, cuts, axis=1) if spans.size else []
@@ -237,9 +243,9 @@ def strip_repeats(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFram
         spans = np.concatenate([np.empty((3, 0), np.int64), *lists], axis=1)
         spans = spans[:, np.argsort(spans[0], kind="stable")]
         out = []
-        for doc, data in documents(table):
-            low, high = np.searchsorted(spans[0], [doc, doc + 1 if doc < _LAST else doc])
-            high = high if doc < _LAST else spans.shape[1]
+        table = in_order(table)
+        for row, (doc, data) in enumerate(documents(table)):
+            low, high = np.searchsorted(spans[0], [row, row + 1])
             edge = np.zeros(len(data) + 1, np.int64)
             np.add.at(edge, spans[1, low:high], 1)
             np.add.at(edge, spans[2, low:high], -1)
@@ -275,7 +281,7 @@ def _ints(values) -> bytes:
 
 
 def _merged(spans: np.ndarray) -> np.ndarray:
-    """Join spans (chunk, document, start, end; sorted) that overlap or touch."""
+    """Join spans (chunk, row, start, end; sorted) that overlap or touch."""
     if not spans.size:
         return spans
     _, group = np.unique(spans[:2], axis=1, return_inverse=True)

@@ -131,6 +131,16 @@ def test_repeated_passages_match_a_plain_search(docs, none):
     assert passages.remove_repeated_passages(docs, "doc_id", "text").columns == docs.columns
 
 
+def test_rows_with_equal_ids_keep_their_own_cuts(spark):
+    # Invented texts; one chunk holds them all.
+    rows = [(1, PASSAGE), (None, "Before it. " + PASSAGE), (None, "z" * 20), (None, "0123456789" * 12),
+            (5, PASSAGE + "After."), (5, "y")]
+    stripped, names = passages.strip_repeats(
+        spark.createDataFrame(rows, "doc_id long, text string"), "doc_id", "text")
+    left = {r["text"]: r[names["kept"]].decode() for r in stripped.collect()}
+    assert left == {text: text.replace(PASSAGE, "") if doc != 1 else text for doc, text in rows}
+
+
 def test_intervals_share_prefixes_of_the_wanted_length():
     text = np.array([*b"abracadabra abracadabra", 0]) + 0
     numbers = passages.shared_intervals(text, 6)
