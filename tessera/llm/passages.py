@@ -9,6 +9,10 @@ and breadth first, into intervals that share longer and longer prefixes, until
 ``length`` is reached.  Strings in one interval are equal, and the smallest document id
 among them keeps the string.
 
+Text around an anchor that very many places share would be too much for one part.  There
+each string of ``length`` bytes goes to a part by its own hash instead, once for each chunk
+with the smallest and largest id that have it, and the chunk gets the owner back.
+
 Documents travel in chunks and anchors in parts of bounded size; what passes between
 them is packed by chunk and part, and strings that a chunk repeats are sent once.
 """
@@ -27,6 +31,9 @@ LENGTH = 50
 _SHORT = 20
 CHUNK_BYTES = 6 << 20
 PART_BYTES = 1 << 20
+COMMON = 128
+_STEP = 64
+_FACTOR = 0x9E3779B97F4A7C15
 _LAST = np.iinfo(np.int64).max
 _BLOCK = 1 << 19
 
@@ -64,6 +71,86 @@ def _least_hashes(data: np.ndarray) -> np.ndarray:
     return least
 
 
+def string_hashes(data: np.ndarray) -> np.ndarray:
+    """Hash of each string of ``LENGTH`` bytes in a text of that length or more."""
+    return np.concatenate([_mixed(_polynomials(data[i:i + _BLOCK + LENGTH - 1]))
+                           for i in range(0, len(data) - LENGTH + 1, _BLOCK)])
+
+
+def _polynomials(data: np.ndarray) -> np.ndarray:
+    wide, width, taken = data.astype(np.uint64) + np.uint64(1), 1, 0
+    total = np.zeros(len(data) - LENGTH + 1, np.uint64)
+    while True:
+        factor = np.uint64(pow(_FACTOR, width, 1 << 64))
+        if LENGTH & width:
+            total = total * factor + wide[taken:taken + len(total)]
+            taken += width
+        if taken == LENGTH:
+            return total
+        wide = wide[:-width] * factor + wide[width:]
+        width *= 2
+
+
+def _mixed(codes: np.ndarray) -> np.ndarray:
+    codes = (codes ^ codes >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+    return codes ^ codes >> np.uint64(32)
+
+
+def _strings(data: np.ndarray) -> np.ndarray:
+    """Every string of ``LENGTH`` bytes, as rows of a view."""
+    return np.lib.stride_tricks.sliding_window_view(data, LENGTH)
+
+
+def distinct_strings(text: np.ndarray, places: np.ndarray, codes: np.ndarray, docs: np.ndarray
+                     ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Places of the different strings, their hashes out of ``codes``, and the smallest
+    and largest document of each.  Strings whose hashes clash stay apart.
+    """
+    order = np.argsort(codes, kind="stable")
+    places, codes, docs = places[order], codes[order], docs[order]
+    starts = np.concatenate([[True], codes[1:] != codes[:-1]])
+    strings = _strings(text)
+    for i in range(1, len(places), _BLOCK):
+        here = slice(i, i + _BLOCK)
+        same = np.flatnonzero(~starts[here]) + i
+        starts[same[(strings[places[same]] != strings[places[same - 1]]).any(axis=1)]] = True
+    starts = np.flatnonzero(starts)
+    return (places[starts], codes[starts], np.minimum.reduceat(docs, starts),
+            np.maximum.reduceat(docs, starts))
+
+
+class Owners:
+    """Strings that some document owns, for finding them in other texts."""
+
+    def __init__(self, strings: bytes, owners: np.ndarray):
+        self.strings = np.frombuffer(strings, np.uint8).reshape(-1, LENGTH)
+        codes = np.zeros(len(self.strings), np.uint64)
+        for column in self.strings.T:
+            codes = codes * np.uint64(_FACTOR) + column + np.uint64(1)
+        codes = _mixed(codes)
+        order = np.argsort(codes, kind="stable")
+        self.codes, self.strings, self.owners = codes[order], self.strings[order], owners[order]
+        self.marks = np.zeros(1 << 22, bool)  # a quick test that few other strings pass
+        self.marks[self.codes >> np.uint64(42)] = True
+        self.most = int(np.unique(codes, return_counts=True)[1].max(initial=0))
+
+    def taken(self, data: np.ndarray, doc: int) -> np.ndarray:
+        """Starts of the strings that a document with a smaller id than ``doc`` owns."""
+        if not self.most or len(data) < LENGTH:
+            return np.empty(0, np.int64)
+        codes = string_hashes(data)
+        places = np.flatnonzero(self.marks[codes >> np.uint64(42)])
+        first, found = np.searchsorted(self.codes, codes[places]), []
+        for i in range(self.most):  # more than one only where hashes clash
+            at = np.minimum(first + i, len(self.codes) - 1)
+            use = np.flatnonzero((self.codes[at] == codes[places]) & (self.owners[at] < doc))
+            for k in range(0, len(use), _BLOCK):
+                part = use[k:k + _BLOCK]
+                same = (self.strings[at[part]] == _strings(data)[places[part]]).all(axis=1)
+                found.append(places[part[same]])
+        return np.unique(np.concatenate([np.empty(0, np.int64), *found]))
+
+
 def _bytes(text: str | None) -> np.ndarray:
     return np.frombuffer((text or "").encode("utf-8", "replace"), np.uint8)
 
@@ -117,14 +204,17 @@ def _sorted_places(text: np.ndarray, length: int) -> np.ndarray:
         join = max(2, min(63 // bits, -(-length // held)))
 
 
-def strip_repeats(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, dict[str, str]]:
+def strip_repeats(docs: DataFrame, id_col: str, text_col: str, *, common: int = COMMON
+                  ) -> tuple[DataFrame, dict[str, str]]:
     """``docs`` with what is left of each text, and the names of the added columns.
 
     Removed is each byte covered by a string of 50 bytes that also starts in a document
     with a smaller id, judged on the texts as given.  Added are ``kept`` (bytes),
     ``n_bytes``, ``n_removed`` and ``n_spans`` (maximal removed runs), under new names
     where ``docs`` has these already.  Null texts are empty.  A null id counts as the
-    largest, and rows with equal ids leave each other alone.
+    largest, and rows with equal ids leave each other alone.  The strings of an anchor are
+    dealt out one by one if it has more than ``common`` marks: up to two for each chunk that
+    has it, and one for every 64 places.
     """
     added = {name: free_name(docs, name) for name in ("kept", "n_bytes", "n_removed", "n_spans")}
     chunk_name = free_name(docs, "chunk")
@@ -147,10 +237,14 @@ def strip_repeats(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFram
         return table.take(pa.array(sorted(range(len(keys)), key=keys.__getitem__), pa.int64()))
 
     def find_anchors(table: pa.Table) -> pa.Table:
-        found = [np.unique(_by_part(anchor_runs(data)[0], parts)) for _, data in documents(table)]
-        codes, counts = np.unique(np.concatenate(found), return_counts=True)
-        # Twice for an anchor that two documents of the chunk have.
-        return _packed(np.repeat(codes, np.minimum(counts, 2)), table.column(chunk_name)[0].as_py())
+        found = [np.unique(_by_part(anchor_runs(data)[0], parts), return_counts=True)
+                 for _, data in documents(table)]
+        codes, which, counts = np.unique(np.concatenate([codes for codes, _ in found]),
+                                         return_inverse=True, return_counts=True)
+        places = np.bincount(which, np.concatenate([n for _, n in found]), len(codes))
+        # Twice for an anchor that two documents of the chunk have, and more for a common one.
+        marks = np.minimum(counts, 2) + places.astype(np.int64) // _STEP
+        return _packed(np.repeat(codes, marks), table.column(chunk_name)[0].as_py())
 
     def _packed(codes: np.ndarray, chunk: int) -> pa.Table:
         places = (codes >> np.uint64(32)).astype(np.int64)
@@ -164,24 +258,37 @@ def strip_repeats(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFram
     def find_shared(table: pa.Table) -> pa.Table:
         lists = [np.frombuffer(x.as_py(), "<u4") for x in table.column("anchors")]
         codes, counts = np.unique(np.concatenate(lists), return_counts=True)
-        shared = codes[counts > 1]
+        few, many = codes[(counts > 1) & (counts <= common)], codes[counts > max(1, common)]
+        pick = lambda wanted: pa.array([np.intersect1d(x, wanted).tobytes() for x in lists],
+                                       pa.binary())
         return pa.table({"part": table.column("part"), "chunk": table.column("chunk"),
-                         "anchors": pa.array([np.intersect1d(x, shared).tobytes() for x in lists],
-                                             pa.binary())})
+                         "anchors": pick(few), "common": pick(many)})
 
     def cut_strings(table: pa.Table, anchors: pa.Table) -> pa.Table:
-        shared = [np.empty(0, np.uint64)]
-        for part, codes in zip(anchors.column("part"), anchors.column("anchors"), strict=True):
-            shared.append(np.frombuffer(codes.as_py(), "<u4").astype(np.uint64)
-                          | np.uint64(part.as_py() << 32))
-        wanted = np.sort(np.concatenate(shared))
+        def listed(name: str) -> np.ndarray:
+            shared = [np.empty(0, np.uint64)]
+            for part, codes in zip(anchors.column("part"), anchors.column(name), strict=True):
+                shared.append(np.frombuffer(codes.as_py(), "<u4").astype(np.uint64)
+                              | np.uint64(part.as_py() << 32))
+            return np.sort(np.concatenate(shared))
+
+        many = listed("common")
+        wanted = np.sort(np.concatenate([listed("anchors"), many]))
+        single: list[tuple] = []
         found: dict[int, dict[bytes, list[int]]] = {}
         for row, (doc, data) in enumerate(documents(in_order(table)) if len(wanted) else ()):
             codes, firsts, ends = anchor_runs(data)
             codes = _by_part(codes, parts)
             at = np.minimum(np.searchsorted(wanted, codes), len(wanted) - 1)
             whole = data.tobytes()
-            use = np.flatnonzero(wanted[at] == codes)
+            use = wanted[at] == codes
+            if len(many):
+                often = use & (many[np.minimum(np.searchsorted(many, codes), len(many) - 1)] == codes)
+                use &= ~often
+                if often.any():
+                    starts = np.flatnonzero(np.repeat(often, ends - firsts))
+                    single.append((data, starts, string_hashes(data)[starts], doc))
+            use = np.flatnonzero(use)
             for part, first, end in zip((codes[use] >> np.uint64(32)).tolist(),
                                         firsts[use].tolist(), ends[use].tolist(), strict=True):
                 found.setdefault(part, {}).setdefault(
@@ -190,11 +297,54 @@ def strip_repeats(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFram
                  _ints(map(len, strings)), _ints(len(x) // 3 for x in strings.values()),
                  _ints(n for x in strings.values() for n in x))
                 for part, strings in found.items()]
+        if single:
+            rows += one_by_one(single, table.column(chunk_name)[0].as_py())
         columns = zip(*rows, strict=True) if rows else [[]] * 6
         return pa.table([pa.array(c, t) for c, t in zip(columns, _STRINGS.types, strict=True)],
                         schema=_STRINGS)
 
+    def one_by_one(single: list[tuple], chunk: int) -> list[tuple]:
+        """Rows for the parts above the anchors' ones: strings, smallest and largest ids."""
+        texts, starts, codes, ids = zip(*single, strict=True)
+        shifts = np.cumsum([0, *map(len, texts)])
+        text = np.concatenate(texts)
+        places, codes, least, most = distinct_strings(
+            text, np.concatenate([s + shift for s, shift in zip(starts, shifts, strict=False)]),
+            np.concatenate(codes), np.repeat(np.array(ids, np.int64), [len(s) for s in starts]))
+        part = (codes % np.uint64(parts)).astype(np.int64)
+        order = np.argsort(part, kind="stable")
+        cuts = np.flatnonzero(np.diff(part[order])) + 1
+        return [(parts + int(part[at[0]]), chunk, _strings(text)[places[at]].tobytes(), b"", b"",
+                 np.stack([least[at], most[at]]).astype("<i8").tobytes())
+                for at in np.split(order, cuts)]
+
+    def find_owners(table: pa.Table) -> pa.Table:
+        """Strings that a chunk has in a later document than the first of all, with that one."""
+        owner: dict[bytes, int] = {}
+        rows = []
+        for chunk, data, ids in zip(*(table.column(c).to_pylist() for c in (
+                "chunk", "strings", "places")), strict=True):
+            least, most = np.frombuffer(ids, "<i8").reshape(2, -1)
+            strings = [data[i:i + LENGTH] for i in range(0, len(data), LENGTH)]
+            for string, doc in zip(strings, least.tolist(), strict=True):
+                if doc <= owner.get(string, _LAST):
+                    owner[string] = doc
+            rows.append((chunk, data, most))
+        out = []
+        for chunk, data, most in rows:
+            first = np.fromiter((owner[data[i:i + LENGTH]] for i in range(0, len(data), LENGTH)),
+                                np.int64, len(most))
+            late = first < most
+            if late.any():
+                strings = np.frombuffer(data, np.uint8).reshape(-1, LENGTH)[late]
+                out.append((chunk, first[late].astype("<i8").tobytes(), strings.tobytes()))
+        columns = zip(*out, strict=True) if out else [[]] * 3
+        return pa.table([pa.array(c, t) for c, t in zip(columns, _SPANS.types, strict=True)],
+                        schema=_SPANS)
+
     def find_repeats(table: pa.Table) -> pa.Table:
+        if table.column("part")[0].as_py() >= parts:
+            return find_owners(table)
         numbers: dict[bytes, int] = {}
         chunk, string, doc, place, first = ([] for _ in range(5))
         for row in table.to_pylist():
@@ -236,10 +386,19 @@ def strip_repeats(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFram
         groups = np.split(spans, cuts, axis=1) if spans.size else []
         return pa.table({"chunk": pa.array([int(g[0, 0]) for g in groups], pa.int32()),
                          "spans": pa.array([g[1:].astype("<i8").tobytes() for g in groups],
-                                           pa.binary())})
+                                           pa.binary()),
+                         "strings": pa.nulls(len(groups), pa.binary())})
 
     def cut_repeats(table: pa.Table, found: pa.Table) -> pa.Table:
-        lists = [np.frombuffer(x.as_py(), "<i8").reshape(3, -1) for x in found.column("spans")]
+        lists, strings, firsts = [], [], [np.empty(0, np.int64)]
+        for numbers, string in zip(found.column("spans"), found.column("strings"), strict=True):
+            numbers = np.frombuffer(numbers.as_py(), "<i8")
+            if string.is_valid:
+                strings.append(string.as_py())
+                firsts.append(numbers)
+            else:
+                lists.append(numbers.reshape(3, -1))
+        owners = Owners(b"".join(strings), np.concatenate(firsts))
         spans = np.concatenate([np.empty((3, 0), np.int64), *lists], axis=1)
         spans = spans[:, np.argsort(spans[0], kind="stable")]
         out = []
@@ -249,6 +408,9 @@ def strip_repeats(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFram
             edge = np.zeros(len(data) + 1, np.int64)
             np.add.at(edge, spans[1, low:high], 1)
             np.add.at(edge, spans[2, low:high], -1)
+            taken = owners.taken(data, doc)
+            edge[taken] += 1
+            edge[taken + LENGTH] -= 1
             removed = np.cumsum(edge) > 0
             n_spans = int((removed & ~np.concatenate([[False], removed[:-1]])).sum())
             out.append((data[~removed[:-1]].tobytes(), len(data), int(removed.sum()), n_spans))
@@ -260,12 +422,13 @@ def strip_repeats(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFram
 
     by_chunk = chunked.groupBy(chunk_name)
     anchors = by_chunk.applyInArrow(find_anchors, "part int, chunk int, anchors binary")
-    shared = anchors.groupBy("part").applyInArrow(find_shared,
-                                                  "part int, chunk int, anchors binary")
+    shared = anchors.groupBy("part").applyInArrow(
+        find_shared, "part int, chunk int, anchors binary, common binary")
     strings = by_chunk.cogroup(shared.groupBy("chunk")).applyInArrow(
         cut_strings, "part int, chunk int, strings binary, lengths binary, counts binary, "
                      "places binary")
-    spans = strings.groupBy("part").applyInArrow(find_repeats, "chunk int, spans binary")
+    spans = strings.groupBy("part").applyInArrow(find_repeats,
+                                                 "chunk int, spans binary, strings binary")
     kinds = (T.BinaryType(), T.LongType(), T.LongType(), T.LongType())
     schema = T.StructType([*docs.schema, *(T.StructField(name, kind) for name, kind in
                                            zip(added.values(), kinds, strict=True))])
@@ -276,6 +439,9 @@ _STRINGS = pa.schema([("part", pa.int32()), ("chunk", pa.int32()), ("strings", p
                       ("lengths", pa.binary()), ("counts", pa.binary()), ("places", pa.binary())])
 
 
+_SPANS = pa.schema([("chunk", pa.int32()), ("spans", pa.binary()), ("strings", pa.binary())])
+
+
 def _ints(values) -> bytes:
     return np.fromiter(values, "<i8").tobytes()
 

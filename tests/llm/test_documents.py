@@ -112,8 +112,9 @@ def test_every_close_pair_of_fingerprints_is_linked(spark):
     assert found == {frozenset(p) for k, p in enumerate(zip(base, near, strict=True)) if k % 4 < 3}
 
 
-def test_repeated_passages_match_a_plain_search(docs, none):
-    stripped, names = passages.strip_repeats(docs, "doc_id", "text")
+@pytest.mark.parametrize("common", [passages.COMMON, 1])
+def test_repeated_passages_match_a_plain_search(docs, none, common):
+    stripped, names = passages.strip_repeats(docs, "doc_id", "text", common=common)
     data = [(10**9 if r["doc_id"] is None else r["doc_id"], (r["text"] or "").encode())
             for r in docs.collect()]
     first: dict = {}
