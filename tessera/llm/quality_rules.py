@@ -51,14 +51,16 @@ def log_ratios(docs: DataFrame, trusted: str, smoothing: float = 1.0) -> list[fl
     return [log(row[1] / good) - log(row[0] / every) for row in table]
 
 
-def ngram_sums(docs: DataFrame, ratios: list[float]) -> DataFrame:
-    """``(id, ngram_sum)``: summed log-likelihood ratio of the n-grams of each document.
+def ngram_means(docs: DataFrame, ratios: list[float]) -> DataFrame:
+    """``(id, text_key, ngram_mean)``: mean log-likelihood ratio of the n-grams of each document.
 
     The rows of a document are neighbours, so they are summed before they are shuffled.
+    A document that occurs twice has twice the sum and twice the n-grams.
     """
     weights = F.lit(ratios)
     ratio = F.get(weights, F.col("one")) + F.coalesce(F.get(weights, F.col("two")), F.lit(0.0))
-    return (exploded_ngrams(docs, "id").groupBy("id").agg(F.sum(ratio).alias("ngram_sum")))
+    return (exploded_ngrams(docs, "id", "text_key").groupBy("id", "text_key")
+            .agg((F.sum(ratio) / (F.count("one") + F.count("two"))).alias("ngram_mean")))
 
 
 def repeated_lines(text: Column) -> Column:
@@ -136,21 +138,21 @@ def judge_documents(docs: DataFrame, id_col: str, text_col: str, trusted: DataFr
     marks = trusted.select(F.col(trusted.columns[0]).alias("trusted_id")).distinct()
     marked = plain.join(marks, plain["id"] == marks["trusted_id"], "left")
     ratios = log_ratios(with_words(marked, F.col("text")), "trusted_id")
-    worded = with_words(plain, F.col("text"))
+    worded = with_words(plain, F.col("text")).withColumn("text_key", F.xxhash64("text"))
     counted = worded.withColumn("windows", window_hashes(F.col("words")))
     text, words = F.coalesce("text", F.lit("")), F.col("words")
     measured = counted.select(
-        "id", F.size(words).cast("long").alias("n_words"),
+        "id", "text_key", F.size(words).cast("long").alias("n_words"),
         F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
         F.regexp_count(text, F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
         repeated_lines(text).cast("long").alias("n_dup_lines"),
         repeated_words(words, F.col("windows")).alias("n_repeat_words"))
-    sums = ngram_sums(worded, ratios).withColumnRenamed("id", "sum_id")
-    rows = measured.join(sums, measured["id"].eqNullSafe(sums["sum_id"]), "left")
-    n_ngrams = 2 * F.col("n_words") - 1
+    means = ngram_means(worded, ratios).toDF("mean_id", "mean_key", "ngram_mean")
+    rows = measured.join(means, measured["id"].eqNullSafe(means["mean_id"])
+                         & (measured["text_key"] == means["mean_key"]), "left")
     failed = ((F.col("n_words") < least_words)
               | (100 * F.col("n_repeat_words") > most_repeated * F.col("n_words")))
-    return (rows.drop("sum_id")
-            .withColumn("ngram_score", F.coalesce(F.col("ngram_sum") / n_ngrams, F.lit(0.0)))
-            .drop("ngram_sum").withColumn("base_failed", failed)
+    return (rows.drop("text_key", "mean_id", "mean_key")
+            .withColumn("ngram_score", F.coalesce("ngram_mean", F.lit(0.0)))
+            .drop("ngram_mean").withColumn("base_failed", failed)
             .withColumn("kept", ~F.col("base_failed") & (F.col("ngram_score") >= threshold)))

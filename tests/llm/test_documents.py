@@ -198,6 +198,19 @@ def test_rule_counts_match_plain_python(docs, none):
     assert quality_rules.judge_documents(none, "doc_id", "text", trusted).count() == 0
 
 
+def test_repeated_rows_score_like_single_ones(spark):
+    # Invented texts; ids 1 and null occur more than once.
+    rows = [(1, PASSAGE), (1, PASSAGE), (2, PASSAGE), (None, PASSAGE), (None, "buy now " * 30),
+            (3, "buy now " * 30), (4, "a plain text of trust")]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    judged = quality_rules.judge_documents(table, "doc_id", "text", table.where("doc_id = 4"))
+    scores = {}
+    for row in judged.collect():
+        scores.setdefault(row["n_words"], []).append(row["ngram_score"])
+    assert sorted(map(len, scores.values())) == [1, 2, 4]
+    assert all(score == pytest.approx(same[0]) for same in scores.values() for score in same)
+
+
 def test_quality_and_language_are_learned(spark, docs):
     good = [(i, f"This is a plain sentence number {i}, and it says a little. " * 3, 1, "en") for i in range(60)]
     bad = [(100 + i, f"### $$$ {i} ||| %%% BUY!! " * 9, 0, "xx") for i in range(60)]
