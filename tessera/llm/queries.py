@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.fill_in_middle import fill_in_middle, with_restored_text
 from tessera.llm.language import identify_languages, learn_languages
 from tessera.llm.mixing import mix_sources
 from tessera.llm.packing import pack_documents
@@ -15,6 +16,7 @@ from tessera.llm.recurrent_lm import score_documents
 from tessera.llm.simhash import hex_digits, near_duplicate_classes
 from tessera.llm.texts import WORD_PATTERN, read_documents, tokenizer_file
 from tessera.llm.token_files import read_token_table, write_token_table
+from tessera.llm.toxicity import learn_toxicity, score_toxicity
 from tessera.session import job_dir
 
 
@@ -109,3 +111,22 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     stripped, names = strip_repeats(docs, "doc_id", "text")
     return stripped.select("doc_id", names["n_bytes"], names["n_removed"], names["n_spans"],
                            F.sha2(names["kept"], 256).alias("kept_sha256"))
+
+
+def middle_filling_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document as an example that fills in its middle, and of the text
+    rebuilt from it."""
+    examples = with_restored_text(fill_in_middle(read_documents(spark, tables_dir), "doc_id", "text"))
+    return examples.select(
+        F.col("id").alias("doc_id"), "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"), F.sha2("restored", 256).alias("restored_sha256"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from three quarters of the labelled ones."""
+    docs = read_documents(spark, tables_dir)
+    labels = spark.read.parquet(f"{tables_dir}/labels.parquet").where(fold("doc_id", 4) != 2)
+    model = learn_toxicity(docs, "doc_id", "text", labels, F.col("toxic"))
+    return score_toxicity(docs, "doc_id", "text", model).select(
+        F.col("id").alias("doc_id"), fold("id", 4).eqNullSafe(2).alias("held_out"), "score",
+        (F.col("score") >= 0.3).cast("int").alias("predicted"))
