@@ -65,3 +65,24 @@ def with_hex_cell(df: DataFrame, lat: str = "lat", lon: str = "lon", resolution:
     cell = F.concat_ws(":", F.lit(str(resolution)), cube_q.cast("bigint").cast("string"),
                        cube_r.cast("bigint").cast("string"))
     return staged.withColumn(name, F.when(valid_point(la, lo), cell)).drop(*tmp)
+
+
+def with_coordinates(df: DataFrame, hex_id: str = "hex_id") -> DataFrame:
+    """``df`` with the resolution ``res`` and the axial coordinates ``q``, ``r`` and
+    ``s = q + r`` of a cell id; all null for text of another form."""
+    parts = F.split(F.when(F.col(hex_id).rlike(r"^[0-9]+:-?[0-9]+:-?[0-9]+\z"), F.col(hex_id)), ":")
+    numbers = {name: parts[i].try_cast("bigint") for i, name in enumerate(("res", "q", "r"))}
+    named = df.withColumns(numbers)
+    whole = F.col("res").isNotNull() & F.col("q").isNotNull() & F.col("r").isNotNull()
+    return named.withColumns({name: F.when(whole, F.col(name)) for name in numbers}).withColumn(
+        "s", F.col("q") + F.col("r"))
+
+
+def with_centre(df: DataFrame, resolution: int = 8, hex_id: str = "hex_id") -> DataFrame:
+    """``df`` with the centre ``lat``, ``lon`` in degrees of each cell id of one resolution."""
+    e = edge_km(resolution) / EARTH_RADIUS_KM
+    height = F.lit(1.5 * e) * F.col("r")
+    return with_coordinates(df, hex_id).withColumns({
+        "lat": F.degrees(F.asin(F.least(F.greatest(height, F.lit(-1.0)), F.lit(1.0)))),
+        "lon": F.degrees(F.lit(math.sqrt(3.0) * e) * (F.col("q") + F.col("r") / 2)),
+    }).drop("res", "q", "r", "s")

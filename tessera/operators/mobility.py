@@ -212,6 +212,44 @@ def device_trajectory_summary(indexed: DataFrame, bucket_s: int = DEFAULT_BUCKET
                     F.coalesce("dwell_s", F.lit(0)).cast("bigint").alias("dwell_s")))
 
 
+NIGHT = (3 * 3600, 11 * 3600)  # 22:00 to 06:00 local time, in UTC
+
+
+def _night_seconds_until(t: Column, night: tuple[int, int]) -> Column:
+    """Seconds of all nights from the epoch to ``t``."""
+    start, end = night
+    today = F.greatest(F.lit(0), F.least(F.pmod(t, F.lit(86400)) - start, F.lit(end - start)))
+    return F.floor(t / 86400) * (end - start) + today
+
+
+def home_cells(dwells: DataFrame, night: tuple[int, int] = NIGHT) -> DataFrame:
+    """``(device_id, hex_id, night_s)``: the cell in which each device spends most night time.
+
+    ``night`` gives its start and end in seconds after midnight UTC.  Dwells of any length
+    count, with the part that falls in nights.  Ties go to the smallest id; devices without
+    night time have no home.
+    """
+    start = ntz_to_epoch("entered")
+    inside = (_night_seconds_until(start + F.col("dwell_s"), night)
+              - _night_seconds_until(start, night))
+    by_cell = (dwells.groupBy("device_id", "hex_id").agg(F.sum(inside).alias("night_s"))
+               .where("night_s > 0"))
+    best = F.min(F.struct((-F.col("night_s")).alias("less"), "hex_id")).alias("best")
+    return by_cell.groupBy("device_id").agg(best).select(
+        "device_id", "best.hex_id", (-F.col("best.less")).alias("night_s"))
+
+
+def cell_residents(indexed: DataFrame, night: tuple[int, int] = NIGHT) -> DataFrame:
+    """Devices at home in each cell with pings, and all others that were seen there."""
+    seen = (indexed.where("hex_id is not null").select("hex_id", "device_id").distinct()
+            .groupBy("hex_id").agg(F.count("device_id").alias("devices")))
+    homes = home_cells(dwell_times(indexed), night).groupBy("hex_id").agg(
+        F.count("*").alias("residents"))
+    residents = F.coalesce("residents", F.lit(0)).cast("bigint")
+    return seen.join(homes, "hex_id", "left").select(
+        "hex_id", residents.alias("residents"), (F.col("devices") - residents).alias("visitors"))
+
+
 PING_DEFECTS = ["total", "null_device", "null_coordinates", "invalid_coordinates",
                 "zero_coordinates", "null_timestamp", "repeated_row"]
 

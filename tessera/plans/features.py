@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators import assembly, cleaning, geo, matching, mobility
+from tessera.operators import assembly, cleaning, geo, matching, mobility, neighbours
 from tessera.plans.common import (anchor_features, anchor_features_schema, anchors,
                                   fingerprint, indexed_pings, output, tables)
 from tessera.sources import sinks
@@ -92,6 +92,15 @@ def normalize_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return matching.normalize_addresses(t.addresses, t.census)
 
 
+def address_gap_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Place names of the nearest addressed cell for listed cells without an address."""
+    t = tables(spark, tables_dir)
+    listed = t.train_cells.select("hex_id").union(t.test_cells.select("hex_id")).distinct()
+    missing = listed.join(t.addresses.select("hex_id"), "hex_id", "left_anti")
+    return neighbours.fill_from_nearest(missing, normalize_addresses(spark, tables_dir),
+                                        ["province", "county", "district"])
+
+
 def census_ratios(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The census with each yes/no pair turned into the share of yes answers."""
     return cleaning.census_ratios(tables(spark, tables_dir).census)

@@ -12,10 +12,11 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.grid import with_hex_cell
+from tessera.functions.grid import with_centre, with_hex_cell
 from tessera.operators import geo, mobility
-from tessera.plans.common import (PROFILE_SCHEMA, anchor_features, fingerprint, indexed_pings,
-                                  output, tables)
+from tessera.operators.quantiles import group_quantiles
+from tessera.plans.common import (PROFILE_SCHEMA, anchor_features, anchors, fingerprint,
+                                  indexed_pings, output, tables)
 from tessera.sources import sinks
 
 
@@ -110,6 +111,29 @@ def mobility_by_nearest_city(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.median("duration_s").alias("median_duration_s"))
 
 
+def cell_residents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Residents of each cell, by where devices spend their nights, and other visitors."""
+    return mobility.cell_residents(indexed_pings(spark, tables_dir))
+
+
+def city_dwell_quartiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact quartiles of all dwell times around each anchor city.
+
+    A dwell belongs to the anchor nearest to the centre of its cell.
+    """
+    dwells = dwell_times(spark, tables_dir).select("hex_id", "dwell_s")
+    places = anchors(spark, tables_dir)
+    distances = geo.anchor_distances(with_centre(dwells.select("hex_id").distinct()), places,
+                                     exact=True)
+    cells = distances.select("hex_id", geo.nearest_anchor_expr(places).alias("city"))
+    quartiles = group_quantiles(dwells.join(cells, "hex_id"), "city", "dwell_s",
+                                {"q1_s": 0.25, "median_s": 0.5, "q3_s": 0.75})
+    return (tables(spark, tables_dir).anchors.select(F.col("name").alias("city"))
+            .join(quartiles, "city", "left")
+            .select("city", F.coalesce("n", F.lit(0)).cast("bigint").alias("dwells"),
+                    "q1_s", "median_s", "q3_s"))
+
+
 def cell_profile_resumable_write(spark: SparkSession, tables_dir: str,
                                  batch_size: int = 50, batches_per_job: int = 64,
                                  stop_after: int | None = None) -> DataFrame:

@@ -106,6 +106,24 @@ SELECT b.device_id, CAST(b.pings AS BIGINT) AS pings, CAST(coalesce(v.visits, 0)
        CAST(coalesce(d.dwell_s, 0) AS BIGINT) AS dwell_s
 FROM base b LEFT JOIN v USING (device_id) LEFT JOIN d USING (device_id)"""
 
+CELL_RESIDENTS = VISITS + """,
+spans AS (SELECT device_id, hex_id, epoch(entered) AS a, epoch(entered) + dwell_s AS b FROM dwells),
+nights AS (
+  SELECT device_id, hex_id, greatest(0, least(b, day * 86400 + 39600)
+                                        - greatest(a, day * 86400 + 10800)) AS night_s
+  FROM (SELECT *, unnest(generate_series(CAST(floor(a / 86400) AS BIGINT),
+                                         CAST(floor(b / 86400) AS BIGINT))) AS day FROM spans) s),
+ranked AS (
+  SELECT device_id, hex_id,
+         row_number() OVER (PARTITION BY device_id ORDER BY sum(night_s) DESC, hex_id) AS place
+  FROM nights GROUP BY device_id, hex_id HAVING sum(night_s) > 0),
+homes AS (SELECT hex_id, count(*) AS residents FROM ranked WHERE place = 1 GROUP BY hex_id),
+seen AS (SELECT hex_id, count(DISTINCT device_id) AS devices FROM indexed
+         WHERE hex_id IS NOT NULL GROUP BY hex_id)
+SELECT hex_id, CAST(coalesce(residents, 0) AS BIGINT) AS residents,
+       CAST(devices - coalesce(residents, 0) AS BIGINT) AS visitors
+FROM seen LEFT JOIN homes USING (hex_id)"""
+
 PING_QUALITY_REPORT = """
 WITH g AS (
   SELECT device_id, lat, lon, "timestamp", count(*) AS n
@@ -137,6 +155,7 @@ QUERIES = {
     "cell_visitors": CELL_VISITORS,
     "cell_median_dwell": CELL_MEDIAN_DWELL,
     "cell_mobility_profile": CELL_MOBILITY_PROFILE,
+    "cell_residents": CELL_RESIDENTS,
     "cell_profile_resumable_write": CELL_MOBILITY_PROFILE,
     "distinct_cells": DISTINCT_CELLS,
     "pings_in_labelled_cells": PINGS_IN_LABELLED_CELLS,

@@ -25,13 +25,13 @@ def streaming_ping_indexing(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def streaming_cell_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The cell profile kept current as ping files arrive, late rows included."""
-    root = output(spark, tables_dir, "stream_dwells")
+    root = output(spark, tables_dir, "stream_state")
     stream.track_dwells(spark, _source(tables_dir), root)
     return stream.current_profile(spark, root)
 
 
 def streaming_dwell_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dwell rows kept current as ping files arrive, late rows included."""
-    root = output(spark, tables_dir, "stream_dwells")
+    root = output(spark, tables_dir, "stream_state")
     stream.track_dwells(spark, _source(tables_dir), root)
     return stream.current_dwells(spark, root)

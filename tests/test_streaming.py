@@ -58,3 +58,50 @@ def test_index_stream_exactly_once(spark, scratch):
     cols = ["device_id", "lat", "lon", "timestamp", "hex_id"]
     want = M.index_pings(spark.createDataFrame(rows, SCHEMAS["pings"]))
     assert _rows(out, cols) == _rows(want, cols)
+
+
+def _write_batches(spark, folder, batches):
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, SCHEMAS["pings"]).coalesce(1).write.parquet(
+            os.path.join(folder, f"incoming/pings-{i}.parquet"))
+        time.sleep(1.1)
+
+
+def test_pings_late_by_days_change_only_what_follows(spark, scratch):
+    """Made-up pings over ten days: repeats, ties, pings before a device's first, new devices."""
+    rng = random.Random(11)
+    start, day = 1_709_251_200, 86400
+    cell = lambda: (-2.0 + rng.choice([0.0, 0.01, 0.02]), -79.0)
+    batches = []
+    for i in range(6):
+        rows = [(rng.randrange(1, 9 + i), *cell(), start + (i + 4) * day + rng.randrange(0, day, 1800))
+                for _ in range(60)]
+        rows += [(rng.randrange(1, 12), *cell(), start + rng.randrange(0, (i + 5) * day, 1800))
+                 for _ in range(12)]
+        rows += [rows[3], rows[3], (1, *cell(), max(r[3] for r in rows if r[0] == 1))]
+        batches.append(rows)
+    _write_batches(spark, scratch, batches)
+    root = os.path.join(scratch, "state")
+    S.track_dwells(spark, os.path.join(scratch, "incoming", "*.parquet"), root)
+    everything = spark.createDataFrame([r for rows in batches for r in rows], SCHEMAS["pings"])
+    cols = ["device_id", "hex_id", "entered", "dwell_s"]
+    assert _rows(S.current_dwells(spark, root), cols) == _rows(
+        M.dwell_times(M.index_pings(everything)), cols)
+
+
+def test_work_follows_the_new_pings(spark, scratch):
+    """A batch of two made-up pings writes a handful of dwells, however long the history."""
+    start = 1_709_251_200
+    history = [(d, -2.0 + 0.01 * (i % 2), -79.0, start + 600 * i) for d in (1, 2, 3) for i in range(400)]
+    news = [(1, -2.0, -79.0, start + 600 * 500), (2, -2.05, -79.0, start + 600 * 397 + 1)]
+    _write_batches(spark, scratch, [history, news])
+    root = os.path.join(scratch, "state")
+    S.track_dwells(spark, os.path.join(scratch, "incoming", "*.parquet"), root)
+    assert spark.read.parquet(f"{root}/dwells/batch=0").count() == 3 * 399
+    assert spark.read.parquet(f"{root}/dwells/batch=1").count() <= 6
+    # A replay of the last batch replaces what its first attempt wrote.
+    before = _rows(S.current_dwells(spark, root), ["device_id", "entered", "dwell_s"])
+    S._store_batch(spark.createDataFrame(news, SCHEMAS["pings"]), 1, root)
+    assert _rows(S.current_dwells(spark, root), ["device_id", "entered", "dwell_s"]) == before
+    want = M.dwell_times(M.index_pings(spark.createDataFrame(history + news, SCHEMAS["pings"])))
+    assert before == _rows(want, ["device_id", "entered", "dwell_s"])
