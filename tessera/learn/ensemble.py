@@ -35,8 +35,8 @@ def member_column(model: str) -> str:
 
 
 def gbt(model: str, member_params: dict, seed: int = 42,
-        label_variance: float = 0.0) -> GBTRegressor:
-    settings = P.gbt_settings(model, member_params, label_variance)
+        n_rows: int = 1, label_variance: float = 0.0) -> GBTRegressor:
+    settings = P.gbt_settings(model, member_params, n_rows, label_variance)
     # Checkpointing every 10 trees keeps the boosting lineage short; without it a
     # few hundred trees overflow the stack when tasks are serialised.
     return GBTRegressor(featuresCol="features", labelCol="label",
@@ -69,12 +69,12 @@ def fit_ensemble(fit_rows: DataFrame, columns: FeatureColumns, member_params: di
     start = time.time()
     prep = fit_preprocessing(fit_rows, columns)
     train = prep.transform(_labelled(fit_rows, label)).select("features", "label")
-    variance = fit_rows.agg(F.var_pop(F.col(label).cast("double"))).first()[0] or 0.0
+    size = fit_rows.agg(F.count("*"), F.var_pop(F.col(label).cast("double"))).first()
     models = list(member_params)
 
     def fit_member(m):
         t = time.time()
-        fitted = gbt(m, member_params[m], seed, variance).fit(train)
+        fitted = gbt(m, member_params[m], seed, size[0], size[1] or 0.0).fit(train)
         return m, fitted, time.time() - t
 
     if pool is None:
@@ -96,11 +96,13 @@ def score(model: PipelineModel, rows: DataFrame, models: list[str],
 
 
 def cross_validate(rows: DataFrame, columns: FeatureColumns, member_params: dict[str, dict],
-                   folds: list[int], label: str = "cost_of_living", seed: int = 42) -> list[dict]:
+                   folds: list[int], label: str = "cost_of_living", seed: int = 42,
+                   models_path: str | None = None) -> list[dict]:
     """Fold-wise errors of the members and the ensemble.
 
     ``rows`` carry a ``fold`` column; every statistic of fold ``k`` is fitted on
-    the other folds only.  Folds are fitted concurrently.
+    the other folds only.  Folds are fitted concurrently.  With ``models_path`` the
+    model fitted without fold ``k`` is saved below it as ``<k>``.
     """
     models = list(member_params)
     member_pool = ThreadPoolExecutor(max_workers=MAX_PARALLEL_FITS)
@@ -109,6 +111,8 @@ def cross_validate(rows: DataFrame, columns: FeatureColumns, member_params: dict
         fit = rows.where(F.col("fold") != k)
         held = rows.where(F.col("fold") == k)
         result = fit_ensemble(fit, columns, member_params, label, seed, member_pool)
+        if models_path:
+            result.model.write().overwrite().save(f"{models_path}/{k}")
         t = time.time()
         scored = result.model.transform(_labelled(held, label))
         errors = rmse_by_fold(scored, "label", [member_column(m) for m in models] + [PREDICTION])

@@ -11,11 +11,16 @@ and mapped onto ``GBTRegressor`` when a model is built:
   step size is half the learning rate;
 * row and column sampling map to ``subsamplingRate`` and a fractional
   ``featureSubsetStrategy``; minimum leaf sizes to ``minInstancesPerNode``;
-* gain thresholds and L1/L2 penalties live on loss scales MLlib does not
-  share and are kept in the journal only.  In their place every member gets
-  the same scale-free threshold: a split must reduce its node's target
-  variance by at least ``SPLIT_GAIN_SHARE`` of the label variance of the
-  fitting rows.
+* split penalties (``gamma``, ``min_split_gain``) are thresholds on what a split takes off
+  the sum of squared errors, half of it for ``gamma``.  ``minInfoGain`` is one on the mean,
+  and MLlib's residuals are doubled, so their squares count four times.  The penalty is
+  therefore divided by the number of fitting rows and multiplied by 8 or 4.  This is exact
+  at the root of a tree; below it MLlib's threshold is the milder one;
+* L1 and L2 penalties, random scores and the like keep a booster from fitting noise.  They
+  have no counterpart in MLlib and are kept in the journal only.  In their place every split
+  must take off more than chance does: the best of m random splits takes about 2 ln(m) times
+  the variance of the labels off the sum of squared errors.  This is doubled, for the nodes
+  that are split hold about half of the rows on average.
 """
 
 from __future__ import annotations
@@ -27,7 +32,9 @@ import random
 from dataclasses import dataclass
 
 MODELS = ("xgb", "lgbm", "cat")
-SPLIT_GAIN_SHARE = 0.3
+CHANCE_GAIN = 32.0  # 2 * 2 ln(m) for about 3,000 possible splits: some 100 columns of 32 bins
+# Split penalty of a model and the factor that turns it into a gain of doubled residuals.
+SPLIT_PENALTIES = {"xgb": ("gamma", 8.0), "lgbm": ("min_split_gain", 4.0)}
 
 
 @dataclass(frozen=True)
@@ -101,11 +108,11 @@ def _num(params: dict, key: str, default=None):
     return None if value is None else float(value)
 
 
-def gbt_settings(model: str, params: dict, label_variance: float = 0.0) -> dict:
+def gbt_settings(model: str, params: dict, n_rows: int = 1, label_variance: float = 0.0) -> dict:
     """``GBTRegressor`` keyword arguments for a member's tuned parameters.
 
-    ``label_variance`` is the population variance of the fitting labels; it sets
-    the minimum variance reduction of a split.
+    ``n_rows`` is the number of fitting rows, over which split penalties are spread, and
+    ``label_variance`` the population variance of their labels.
     """
     if model == "cat":
         trees, depth = _num(params, "iterations", 100), _num(params, "depth", 6)
@@ -119,12 +126,14 @@ def gbt_settings(model: str, params: dict, label_variance: float = 0.0) -> dict:
         if model == "lgbm" and params.get("num_leaves") is not None:
             depth = min(depth, math.floor(math.log2(float(params["num_leaves"]))))
     lr = _num(params, "learning_rate", 0.1)
+    penalty, factor = SPLIT_PENALTIES.get(model, (None, 0.0))
     return {
         "maxIter": int(trees), "maxDepth": max(1, int(depth)), "stepSize": lr / 2.0,
         "subsamplingRate": float(subsample),
         "featureSubsetStrategy": "all" if colsample >= 1.0 else repr(float(colsample)),
         "minInstancesPerNode": max(1, int(min_leaf)),
-        "minInfoGain": SPLIT_GAIN_SHARE * max(0.0, float(label_variance)),
+        "minInfoGain": (factor * _num(params, penalty, 0.0)
+                        + 4.0 * CHANCE_GAIN * label_variance) / max(1, n_rows),
     }
 
 

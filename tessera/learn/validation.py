@@ -52,6 +52,26 @@ def key_positions(rows: DataFrame, key: str = "hex_id", partitions: int | None =
                          (offset + F.sum("copies").over(w) - F.col("copies")).alias("start"))
 
 
+def with_positions(rows: DataFrame, *order: str) -> DataFrame:
+    """``rows`` with their 0-based ``position`` when sorted by ``order``, in parallel.
+
+    Rows are sorted in ranges; the sizes of the ranges, one number each, give their offsets.
+    """
+    checkpoint_dir(rows.sparkSession)
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions", "8"))
+    place = F.monotonically_increasing_id()  # the partition above 33 bits of place in it
+    ranged = (rows.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+              .withColumn("__place", place).checkpoint())
+    part = F.shiftright("__place", 33)
+    offsets, total = [F.lit(-1), F.lit(0)], 0
+    for number, n in sorted(ranged.groupBy(part).count().collect()):
+        offsets += [F.lit(number), F.lit(total)]
+        total += n
+    within = F.col("__place").bitwiseAND(F.lit((1 << 33) - 1))
+    start = F.element_at(F.create_map(*offsets).cast("map<bigint,bigint>"), part)
+    return ranged.withColumn("position", start + within).drop("__place")
+
+
 def assign_folds(rows: DataFrame, k: int = 5, key: str = "hex_id") -> DataFrame:
     """``rows`` with an int ``fold`` column: contiguous blocks in key order."""
     positions = key_positions(rows, key)

@@ -177,16 +177,17 @@ def build_feature_table(spark: SparkSession, tables_dir: str,
         profile, anchor_rows, t.quality_of_life, price_summary(spark, tables_dir))
 
 
-def feature_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+def feature_rows(spark: SparkSession, tables_dir: str, profile: DataFrame | None = None,
+                 anchor_rows: DataFrame | None = None) -> DataFrame:
     """The feature table, materialised once per state of the input files.
 
-    It is written below the working folder under a fingerprint of the inputs
+    Parts that are already written can be given.  It is written below the working folder under a fingerprint of the inputs
     and read back, so model fits and reports read a short lineage and later
     jobs over the same inputs reuse it; a version counts only once committed.
     """
     path = output(spark, tables_dir, f"model_input/{fingerprint(spark, tables_dir)}")
     if not sinks.path_exists(spark, f"{path}/_SUCCESS"):
-        sinks.write_parquet(build_feature_table(spark, tables_dir), path)
+        sinks.write_parquet(build_feature_table(spark, tables_dir, profile, anchor_rows), path)
     return spark.read.parquet(path)
 
 

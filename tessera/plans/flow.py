@@ -1,62 +1,27 @@
 """The whole flow, from raw inputs to the scored submission, as one job.
 
-Each step writes its output below the working folder, replacing the previous
-run's output, and the next step reads what was written: indexed pings, the
-cell profile, the distance features, the feature table, the parameter store,
-the fitted model and the submission.
+Each step is a job of its own that replaces what its last run wrote.  The feature table is
+made from the written cell profile and distance features, and scoring loads the model that
+training has saved.
 """
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tessera.learn import journal
-from tessera.operators import geo, mobility
-from tessera.plans import features, modelling
-from tessera.plans.common import PROFILE_SCHEMA, anchor_features_schema, anchors, output, tables
-from tessera.sources import sinks
-
-log = logging.getLogger(__name__)
+from tessera.plans import features, mobility, modelling, tuning
 
 
 def end_to_end_cost_of_living(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the whole flow and return the submission (hex_id, cost_of_living)."""
-    t = tables(spark, tables_dir)
-    root = output(spark, tables_dir, "flow")
-
-    sinks.write_parquet(mobility.index_pings(t.pings), f"{root}/indexed_pings")
-    indexed = spark.read.parquet(f"{root}/indexed_pings")
-
-    sinks.write_csv(mobility.cell_mobility_profile(indexed), f"{root}/cell_profile")
-    profile = sinks.read_csv(spark, f"{root}/cell_profile", PROFILE_SCHEMA)
-
-    anchor_list = anchors(spark, tables_dir)
-    sinks.write_csv(geo.cell_anchor_features(t.addresses.select("hex_id", "lat", "lon"),
-                                             anchor_list), f"{root}/anchor_features")
-    anchor_rows = sinks.read_csv(spark, f"{root}/anchor_features",
-                                 anchor_features_schema(anchor_list))
-
-    sinks.write_parquet(features.build_feature_table(spark, tables_dir, profile, anchor_rows),
-                        f"{root}/feature_table")
-    rows = spark.read.parquet(f"{root}/feature_table")
-
-    store_path = f"{root}/param_store"
-    store = t.param_store
-    best = journal.best_trials(journal.parse_trials(t.trial_log)).select("model", "trial", "score")
-    trials = t.trial_log.select(F.regexp_replace("study_name", "_study$", "").alias("model"),
-                                F.col("trial_number").alias("trial"), "params_json")
-    best = best.join(trials, ["model", "trial"]).dropDuplicates(["model"])
-    journal.check_store(store)
-    folder = sinks.publish_version(journal.upsert_best(store, best).coalesce(1), store_path)
-    params = modelling.params_from_store(spark.read.parquet(folder))
-
-    scores = modelling.cross_validation(rows, params, f"{root}/cv", reuse=False)
-    modelling.log_scores(scores.where(F.col("model") == "ensemble"))
-    model = modelling.fit_and_save(rows, params, f"{root}/model")
-
-    scored = modelling.score_rows(rows, model).select("hex_id", "cost_of_living")
-    sinks.write_csv(scored, f"{root}/submission")
-    return sinks.read_csv(spark, f"{root}/submission", "hex_id string, cost_of_living double")
+    mobility.ping_preparation(spark, tables_dir)
+    profile = mobility.cell_mobility_profile(spark, tables_dir)
+    anchor_rows = features.cell_anchor_features(spark, tables_dir)
+    features.feature_rows(spark, tables_dir, profile, anchor_rows)
+    features.feature_table_build(spark, tables_dir)
+    tuned = journal.best_trials(journal.parse_trials(modelling.journal_rows(spark, tables_dir)))
+    for row in tuned.select("model").collect():
+        tuning.best_params_upsert(spark, tables_dir, row["model"])
+    modelling.ensemble_cv_training(spark, tables_dir)
+    return modelling.ensemble_predictions(spark, tables_dir).select("hex_id", "cost_of_living")

@@ -20,15 +20,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.learn import ensemble, journal, preprocess, validation
+from tessera.functions.grid import with_centre
+from tessera.learn import encoding, ensemble, importance, journal, preprocess, validation
 from tessera.learn.params import MODELS
-from tessera.plans.common import FORMAT_VERSION, fingerprint, output, tables
-from tessera.plans.features import feature_rows
+from tessera.operators import assembly, geo, mobility
+from tessera.plans.common import (FORMAT_VERSION, anchors, fingerprint, indexed_pings, output,
+                                  tables)
+from tessera.plans.features import census_rows, feature_rows, price_summary
 from tessera.sources import sinks
 
 log = logging.getLogger(__name__)
 
 KEY, LABEL, FLAG, FOLD = "hex_id", "cost_of_living", "train", "fold"
+PLACE_NAMES = ["province", "county", "district", "neighbourhood", "closest_city"]
 FOLDS = 5
 ENCODING_SPLITS = 32
 SEED = 42
@@ -206,18 +210,45 @@ def cross_validation(rows: DataFrame, params: dict[str, dict], path: str,
     if not (reuse and sinks.path_exists(spark, f"{path}/_SUCCESS")):
         folded = validation.assign_folds(_fit_rows(rows), FOLDS, KEY).checkpoint()
         results = ensemble.cross_validate(folded, _columns(folded), params,
-                                          list(range(FOLDS)), LABEL, SEED)
+                                          list(range(FOLDS)), LABEL, SEED, f"{path}-models")
         df = spark.createDataFrame([tuple(r[f.name] for f in CV_SCHEMA.fields) for r in results],
                                    CV_SCHEMA)
         df.coalesce(1).write.mode("overwrite").parquet(path)
     return spark.read.schema(CV_SCHEMA).parquet(path)
 
 
+def _cv_path(spark: SparkSession, tables_dir: str, params: dict[str, dict]) -> str:
+    return output(spark, tables_dir, f"cv_runs/{fingerprint(spark, tables_dir, params)}")
+
+
 def _cv_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fold errors of members and ensemble, computed once per fingerprint."""
     params = member_params(spark, tables_dir)
-    path = output(spark, tables_dir, f"cv_runs/{fingerprint(spark, tables_dir, params)}")
-    return cross_validation(feature_rows(spark, tables_dir), params, path)
+    return cross_validation(feature_rows(spark, tables_dir), params,
+                            _cv_path(spark, tables_dir, params))
+
+
+def feature_importance(spark: SparkSession, tables_dir: str, seed: int = SEED) -> DataFrame:
+    """Features ranked by how much the ensemble's fold errors grow when they are shuffled.
+
+    The models of the cross-validation are used as they are.
+    """
+    rows = feature_rows(spark, tables_dir)
+    params = member_params(spark, tables_dir)
+    path = _cv_path(spark, tables_dir, params)
+    cross_validation(rows, params, path)
+    folded = validation.assign_folds(_fit_rows(rows), FOLDS, KEY)
+    features = [c for c in rows.columns if c not in (KEY, LABEL, FLAG)]
+    models = {k: PipelineModel.load(f"{path}-models/{k}") for k in range(FOLDS)}
+    return importance.permutation_importance(folded, features, models, LABEL, seed)
+
+
+def place_name_encoding(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each place name as the mean label of other cells with that name, in long form."""
+    rows = feature_rows(spark, tables_dir).where(F.col(FLAG).isNotNull())
+    folds = (validation.assign_folds(_fit_rows(rows), FOLDS, KEY)
+             .groupBy(KEY).agg(F.min("fold").alias(FOLD)))
+    return encoding.mean_label_encoding(rows.join(folds, KEY, "left"), PLACE_NAMES, KEY, FLAG, LABEL)
 
 
 def gbt_member_cv(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -297,3 +328,25 @@ def model_reload_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     if not sinks.path_exists(spark, f"{path}/metadata"):
         raise FileNotFoundError(f"no saved model at {path}")
     return score_rows(feature_rows(spark, tables_dir), PipelineModel.load(path)).select(KEY, LABEL)
+
+
+def visited_cell_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predictions of the saved model for visited cells that neither cell table lists.
+
+    They get every feature that follows from pings and from the cell's centre; place names
+    and census figures are missing.  Without a saved model, training runs first.
+    """
+    path = _model_path(spark, tables_dir)
+    if not sinks.path_exists(spark, f"{path}/metadata"):
+        ensemble_cv_training(spark, tables_dir)
+    t = tables(spark, tables_dir)
+    listed = t.train_cells.select(KEY).union(t.test_cells.select(KEY))
+    profile = mobility.cell_mobility_profile(indexed_pings(spark, tables_dir))
+    cells = with_centre(profile.select(KEY).join(listed, KEY, "left_anti")).checkpoint()
+    unlabelled = cells.select(KEY, F.lit(None).cast("double").alias(LABEL), F.lit(False).alias(FLAG))
+    no_address = spark.createDataFrame([], census_rows(spark, tables_dir).schema)
+    rows = assembly.feature_table(
+        unlabelled, no_address, profile, geo.cell_anchor_features(cells, anchors(spark, tables_dir)),
+        t.quality_of_life, price_summary(spark, tables_dir))
+    scored = score_rows(rows, PipelineModel.load(path)).select(KEY, LABEL)
+    return cells.join(scored, KEY).select(KEY, "lat", "lon", LABEL)

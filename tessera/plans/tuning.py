@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 import json
 import logging
+from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,44 +68,70 @@ def best_params_upsert(spark: SparkSession, tables_dir: str, model: str = "lgbm"
     return spark.read.parquet(folder)
 
 
-def hyperparameter_search(spark: SparkSession, tables_dir: str, model: str = "cat",
-                          target: int = 2, seed: int = 42, publish: bool = False) -> DataFrame:
-    """Run trials of ``model`` until ``target`` of them are complete.
+def _run_trial(rows: DataFrame, model: str, number: int, seed: int, path: str) -> bool:
+    """Score the parameters of one trial and append it to the journal; False if it failed.
 
-    Trial numbers continue after the highest one in the journal and each
-    trial's parameters depend only on (seed, model, trial number), so a run
-    that stops and restarts proposes the same parameters as one that does not.
-    Every finished trial is appended to the journal at once as its own
-    committed write; a trial cut short leaves nothing behind and is redone.
-    With ``publish`` the best trial goes to the parameter store at the end.
+    The trial is one committed write, so a trial that is cut short leaves nothing behind.
     """
-    study = f"{model}_study"
-    rows = None
-    while True:
-        current = journal_rows(spark, tables_dir).where(F.col("study_name") == study)
-        stats = current.agg(F.max("trial_number").alias("last"),
-                            F.sum((F.col("state") == "COMPLETE").cast("int")).alias("done")).first()
-        done = stats["done"] or 0
-        if done >= target:
-            break
-        if rows is None:
-            rows = validation.assign_folds(_fit_rows(feature_rows(spark, tables_dir)),
-                                           FOLDS, KEY).checkpoint()
-        number = 0 if stats["last"] is None else stats["last"] + 1
-        trial_params = params.sample_params(model, seed, number)
-        started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    study, trial_params = f"{model}_study", params.sample_params(model, seed, number)
+    now = lambda: dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    started = now()
+    try:
         results = ensemble.cross_validate(rows, _columns(rows), {model: trial_params},
                                           list(range(FOLDS)), LABEL, seed)
-        rmses = [r["rmse"] for r in results if r["model"] == model]
-        score = validation.mean_score(rmses)
-        finished = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        score = validation.mean_score([r["rmse"] for r in results if r["model"] == model])
+        state = "COMPLETE"
         log.info("%s trial %d: score %.6f", model, number, score)
-        trial = spark.createDataFrame(
-            [(study, number, "COMPLETE", score, json.dumps(trial_params), started, finished)],
-            journal.TRIAL_SCHEMA)
-        trial.coalesce(1).write.mode("overwrite").parquet(
-            f"{journal_path(spark, tables_dir)}/{study}-{number:06d}")
+    except (ArithmeticError, ValueError, PySparkException, Py4JJavaError) as error:
+        score, state = None, "FAIL"
+        log.warning("%s trial %d failed: %s", model, number, error)
+    trial = rows.sparkSession.createDataFrame(
+        [(study, number, state, score, json.dumps(trial_params), started, now())],
+        journal.TRIAL_SCHEMA)
+    trial.coalesce(1).write.mode("overwrite").parquet(f"{path}/{study}-{number:06d}")
+    return state == "COMPLETE"
+
+
+def hyperparameter_search(spark: SparkSession, tables_dir: str, model: str = "cat",
+                          target: int = 2, seed: int = 42, publish: bool = False,
+                          parallel: int = 1, most_failures: int = 10) -> DataFrame:
+    """Run trials of ``model`` until ``target`` of them are complete.
+
+    Up to ``parallel`` trials run at the same time, but never more than are still missing.
+    Numbers continue after the highest one of the given journal, and each trial's parameters
+    depend only on (seed, model, trial number).  Each finished trial is appended to the journal
+    at once.  A run that was stopped first redoes the numbers that its unfinished trials left
+    open, so numbers and parameters are those of an uninterrupted run, whatever the order in
+    which trials finish.  A failed trial keeps its number and the next one makes up for it;
+    after ``most_failures`` the search gives up.  Only one search of a model may run at a time.
+    With ``publish`` the best trial goes to the parameter store at the end.
+    """
+    of_model = F.col("study_name") == f"{model}_study"
+    given = tables(spark, tables_dir).trial_log.where(of_model).agg(F.max("trial_number")).first()[0]
+    known = {r["trial_number"]: r["state"] for r in
+             journal_rows(spark, tables_dir).where(of_model).select("trial_number", "state").collect()}
+    missing = target - sum(state == "COMPLETE" for state in known.values())
+    if missing > 0:
+        rows = validation.assign_folds(_fit_rows(feature_rows(spark, tables_dir)),
+                                       FOLDS, KEY).checkpoint()
+        numbers = (n for n in itertools.count(-1 if given is None else given) if n not in known and n >= 0)
+        path, failures, running = journal_path(spark, tables_dir), 0, set()
+        with ThreadPoolExecutor(max_workers=parallel) as pool:
+            while missing > 0:
+                while len(running) < min(parallel, missing):
+                    running.add(pool.submit(_run_trial, rows, model, next(numbers), seed, path))
+                done, running = wait(running, return_when=FIRST_COMPLETED)
+                complete = sum(trial.result() for trial in done)
+                missing, failures = missing - complete, failures + len(done) - complete
+                if failures >= most_failures:
+                    raise RuntimeError(f"{failures} trials of {model} failed")
     if publish:
         best_params_upsert(spark, tables_dir, model)
     parsed = journal.parse_trials(journal_rows(spark, tables_dir))
     return parsed.where(F.col("model") == model)
+
+
+def hyperparameter_search_parallel(spark: SparkSession, tables_dir: str, model: str = "cat",
+                                   target: int = 3, seed: int = 42, parallel: int = 3) -> DataFrame:
+    """The search with several trials in flight at once."""
+    return hyperparameter_search(spark, tables_dir, model, target, seed, parallel=parallel)

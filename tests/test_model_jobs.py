@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 
 import pytest
@@ -25,6 +26,13 @@ def test_tuned_leaf_size_reaches_the_trees():
     assert params.gbt_settings("cat", {"min_data_in_leaf": 2})["minInstancesPerNode"] == 2
 
 
+@pytest.mark.parametrize("model, penalty", [("xgb", "gamma"), ("lgbm", "min_split_gain")])
+def test_tuned_split_penalty_reaches_the_trees(model, penalty):
+    gain = lambda value, rows: params.gbt_settings(model, {penalty: value}, rows, 0.01)["minInfoGain"]
+    assert gain(0.0, 100) < gain(0.1, 100) < gain(1.0, 100)
+    assert gain(1.0, 100) == pytest.approx(10 * gain(1.0, 1000))
+
+
 @pytest.fixture
 def own_outputs(spark, scratch):
     """Outputs in a folder of their own, so that no other test sees them."""
@@ -49,6 +57,41 @@ def test_training_uses_added_trials_and_the_published_store(spark, sf0001, own_o
     assert modelling.member_params(spark, sf0001)["cat"]["iterations"] == 77
 
 
+def _fake_scores(monkeypatch, failing=(), stopping=()):
+    """Trials that take no time; the given numbers fail or stop the whole run."""
+    numbers = {json.dumps(params.sample_params("cat", 42, n)): n for n in range(50)}
+
+    def score(rows, columns, member_params, folds, label, seed):
+        number = numbers[json.dumps(member_params["cat"])]
+        if number in stopping:
+            raise KeyboardInterrupt
+        if number in failing:
+            raise ValueError("made-up failure")
+        return [{"model": "cat", "rmse": 1.0 + number} for _ in folds]
+
+    monkeypatch.setattr(tuning.ensemble, "cross_validate", score)
+
+
+@pytest.mark.parametrize("parallel", [1, 3])
+def test_search_uses_the_same_numbers_for_any_parallelism(spark, sf0001, own_outputs, monkeypatch,
+                                                          parallel):
+    _fake_scores(monkeypatch, failing=(1, 4), stopping=(2,))
+    with pytest.raises(KeyboardInterrupt):
+        tuning.hyperparameter_search(spark, sf0001, "cat", 4, parallel=parallel)
+    _fake_scores(monkeypatch, failing=(1, 4))
+    rows = tuning.hyperparameter_search(spark, sf0001, "cat", 4, parallel=parallel).collect()
+    assert sorted((r["trial"], r["state"], r["score"]) for r in rows) == [
+        (0, "COMPLETE", -1.0), (1, "FAIL", None), (2, "COMPLETE", -3.0), (3, "COMPLETE", -4.0),
+        (4, "FAIL", None), (5, "COMPLETE", -6.0)]
+    assert tuning.hyperparameter_search(spark, sf0001, "cat", 4, parallel=parallel).count() == 6
+
+
+def test_search_gives_up_after_many_failures(spark, sf0001, own_outputs, monkeypatch):
+    _fake_scores(monkeypatch, failing=range(50))
+    with pytest.raises(RuntimeError, match="trials of cat failed"):
+        tuning.hyperparameter_search(spark, sf0001, "cat", 2, parallel=2, most_failures=3)
+
+
 def test_output_folder_does_not_depend_on_the_working_directory(spark, scratch):
     folder = f"file://{scratch}/tables"
     here = os.getcwd()
