@@ -76,5 +76,7 @@ def permutation_importance(rows: DataFrame, features: list[str], models: dict[in
     # One row per feature from here on.
     order = Window.orderBy(F.desc("importance"), "feature")
     return (errors.where("shuffled is not null").join(before, "fold")
-            .groupBy(F.col("shuffled").alias("feature")).agg(F.avg(growth).alias("importance"))
+            .groupBy(F.col("shuffled").alias("feature"))
+            # Equal errors may differ in their last digits, as rows are summed in any order.
+            .agg(F.round(F.avg(growth), 15).alias("importance"))
             .withColumn("rank", F.row_number().over(order)))

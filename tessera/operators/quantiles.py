@@ -67,3 +67,11 @@ def group_quantiles(rows: DataFrame, group: str, value: str, shares: dict[str, f
 
     return joined.select(F.col("group").alias(group), "n",
                          *[between(place).alias(name) for name, place in at.items()])
+
+
+def with_group_median(summary: DataFrame, rows: DataFrame, group: str, value: str,
+                      name: str) -> DataFrame:
+    """``summary``, one row per ``group`` of ``rows``, with the exact median of ``value``."""
+    medians = group_quantiles(rows.select(group, value), group, value, {name: 0.5}).select(
+        F.col(group).alias("of"), name)
+    return summary.join(medians, summary[group].eqNullSafe(medians["of"]), "left").drop("of")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import assembly, cleaning, geo, matching, mobility, neighbours
+from tessera.operators.quantiles import with_group_median
 from tessera.plans.common import (anchor_features, anchor_features_schema, anchors,
                                   fingerprint, indexed_pings, output, tables)
 from tessera.sources import sinks
@@ -45,10 +46,10 @@ def label_by_nearest_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     closest = geo.cell_closest_city(anchor_features(spark, tables_dir))
     rows = t.train_cells.join(closest, "hex_id", "left")
     label = F.col("cost_of_living")
-    return rows.groupBy("closest_city").agg(
+    summary = rows.groupBy("closest_city").agg(
         F.count(F.lit(1)).alias("cells"), F.avg(label).alias("mean_label"),
-        F.min(label).alias("min_label"), F.max(label).alias("max_label"),
-        F.median(label).alias("median_label"))
+        F.min(label).alias("min_label"), F.max(label).alias("max_label"))
+    return with_group_median(summary, rows, "closest_city", "cost_of_living", "median_label")
 
 
 def province_code_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -181,9 +182,10 @@ def feature_rows(spark: SparkSession, tables_dir: str, profile: DataFrame | None
                  anchor_rows: DataFrame | None = None) -> DataFrame:
     """The feature table, materialised once per state of the input files.
 
-    Parts that are already written can be given.  It is written below the working folder under a fingerprint of the inputs
+    It is written below the working folder under a fingerprint of the inputs
     and read back, so model fits and reports read a short lineage and later
     jobs over the same inputs reuse it; a version counts only once committed.
+    Parts that are already written can be given.
     """
     path = output(spark, tables_dir, f"model_input/{fingerprint(spark, tables_dir)}")
     if not sinks.path_exists(spark, f"{path}/_SUCCESS"):

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.grid import with_centre, with_hex_cell
 from tessera.operators import geo, mobility
-from tessera.operators.quantiles import group_quantiles
+from tessera.operators.quantiles import group_quantiles, with_group_median
 from tessera.plans.common import (PROFILE_SCHEMA, anchor_features, anchors, fingerprint,
                                   indexed_pings, output, tables)
 from tessera.sources import sinks
@@ -104,11 +104,11 @@ def mobility_by_nearest_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Labelled-cell mobility summarised by the cell's nearest anchor city."""
     closest = geo.cell_closest_city(anchor_features(spark, tables_dir))
     cells = labelled_cell_mobility(spark, tables_dir).join(closest, "hex_id", "left")
-    return cells.groupBy("closest_city").agg(
+    summary = cells.groupBy("closest_city").agg(
         F.count(F.lit(1)).alias("cells"),
         F.count("devices_count").alias("cells_with_pings"),
-        F.coalesce(F.sum("devices_count"), F.lit(0)).cast("bigint").alias("devices_total"),
-        F.median("duration_s").alias("median_duration_s"))
+        F.coalesce(F.sum("devices_count"), F.lit(0)).cast("bigint").alias("devices_total"))
+    return with_group_median(summary, cells, "closest_city", "duration_s", "median_duration_s")
 
 
 def cell_residents(spark: SparkSession, tables_dir: str) -> DataFrame:
