@@ -24,6 +24,7 @@ BUCKETS = 1 << 15
 SMOOTHING = 0.5
 STEPS = 12
 _LETTER = re.compile(r"[^\W\d_]")
+_SMALL = np.array([0xAA, 0xB5, 0xBA], np.uint32)  # the only letters between z and À
 _BLOCK = 1 << 20
 
 
@@ -35,7 +36,7 @@ def trigram_counts(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     for start in range(0, len(text), _BLOCK):
         part = f" {text[max(0, start - 2):start + _BLOCK].lower()} "
         points = np.frombuffer(part.encode("utf-32-le", "surrogatepass"), "<u4")
-        letter = ((points >= 97) & (points <= 122)) | (points >= 192)
+        letter = ((points >= 97) & (points <= 122)) | (points >= 192) | np.isin(points, _SMALL)
         points = np.where(letter, points, np.uint32(0))
         mixed = (points[:-2] * np.uint32(0x9E3779B1) ^ points[1:-1] * np.uint32(0x85EBCA6B)
                  ^ points[2:] * np.uint32(0xC2B2AE35))

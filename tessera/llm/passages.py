@@ -11,7 +11,8 @@ among them keeps the string.
 
 Text around an anchor that very many places share would be too much for one part.  There
 each string of ``length`` bytes goes to a part by its own hash instead, once for each chunk
-with the smallest and largest id that have it, and the chunk gets the owner back.
+with the smallest and largest id that have it, and the chunk gets the owner back.  Such a
+string travels as a digest of 128 bits.
 
 Documents travel in chunks and anchors in parts of bounded size; what passes between
 them is packed by chunk and part, and strings that a chunk repeats are sent once.
@@ -34,6 +35,7 @@ PART_BYTES = 1 << 20
 COMMON = 128
 _STEP = 64
 _FACTOR = 0x9E3779B97F4A7C15
+_WEIGHTS = np.random.default_rng(50).integers(1 << 62, 1 << 63, LENGTH, np.uint64) * np.uint64(2) + np.uint64(1)
 _LAST = np.iinfo(np.int64).max
 _BLOCK = 1 << 19
 
@@ -119,20 +121,23 @@ def distinct_strings(text: np.ndarray, places: np.ndarray, codes: np.ndarray, do
             np.maximum.reduceat(docs, starts))
 
 
+def second_hashes(text: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """A hash of the string at each place that has nothing in common with the first one."""
+    return np.concatenate([np.empty(0, np.uint64), *(
+        _mixed(_strings(text)[places[i:i + _BLOCK]].astype(np.uint64) @ _WEIGHTS)
+        for i in range(0, len(places), _BLOCK))])
+
+
 class Owners:
-    """Strings that some document owns, for finding them in other texts."""
-
-    def __init__(self, strings: bytes, owners: np.ndarray):
-        self.strings = np.frombuffer(strings, np.uint8).reshape(-1, LENGTH)
-        codes = np.zeros(len(self.strings), np.uint64)
-        for column in self.strings.T:
-            codes = codes * np.uint64(_FACTOR) + column + np.uint64(1)
-        codes = _mixed(codes)
+    """Digests of strings that some document owns, for finding them in other texts."""
+
+    def __init__(self, digests: bytes, owners: np.ndarray):
+        codes, checks = np.frombuffer(digests, "<u8").reshape(-1, 2).T
         order = np.argsort(codes, kind="stable")
-        self.codes, self.strings, self.owners = codes[order], self.strings[order], owners[order]
+        self.codes, self.checks, self.owners = codes[order], checks[order], owners[order]
         self.marks = np.zeros(1 << 22, bool)  # a quick test that few other strings pass
         self.marks[self.codes >> np.uint64(42)] = True
-        self.most = int(np.unique(codes, return_counts=True)[1].max(initial=0))
+        self.most = int(np.unique(self.codes, return_counts=True)[1].max(initial=0))
 
     def taken(self, data: np.ndarray, doc: int) -> np.ndarray:
         """Starts of the strings that a document with a smaller id than ``doc`` owns."""
@@ -140,15 +145,15 @@ class Owners:
             return np.empty(0, np.int64)
         codes = string_hashes(data)
         places = np.flatnonzero(self.marks[codes >> np.uint64(42)])
-        first, found = np.searchsorted(self.codes, codes[places]), []
-        for i in range(self.most):  # more than one only where hashes clash
+        first = np.searchsorted(self.codes, codes[places])
+        known = self.codes[np.minimum(first, len(self.codes) - 1)] == codes[places]
+        places, first = places[known], first[known]
+        codes, checks, found = codes[places], second_hashes(data, places), []
+        for i in range(self.most):  # more than one only where first hashes clash
             at = np.minimum(first + i, len(self.codes) - 1)
-            use = np.flatnonzero((self.codes[at] == codes[places]) & (self.owners[at] < doc))
-            for k in range(0, len(use), _BLOCK):
-                part = use[k:k + _BLOCK]
-                same = (self.strings[at[part]] == _strings(data)[places[part]]).all(axis=1)
-                found.append(places[part[same]])
-        return np.unique(np.concatenate([np.empty(0, np.int64), *found]))
+            found.append(places[(self.codes[at] == codes) & (self.checks[at] == checks)
+                                & (self.owners[at] < doc)])
+        return np.unique(np.concatenate(found))
 
 
 def _bytes(text: str | None) -> np.ndarray:
@@ -204,7 +209,14 @@ def _sorted_places(text: np.ndarray, length: int) -> np.ndarray:
         join = max(2, min(63 // bits, -(-length // held)))
 
 
-def strip_repeats(docs: DataFrame, id_col: str, text_col: str, *, common: int = COMMON
+def without_cut_characters(data: np.ndarray, removed: np.ndarray) -> np.ndarray:
+    """``removed`` with all bytes of each UTF-8 character that has lost some."""
+    starts = np.flatnonzero((data & 0xC0) != 0x80)
+    return np.repeat(np.logical_or.reduceat(removed, starts), np.diff(starts, append=len(data)))
+
+
+def strip_repeats(docs: DataFrame, id_col: str, text_col: str, *, common: int = COMMON,
+                  whole_characters: bool = False
                   ) -> tuple[DataFrame, dict[str, str]]:
     """``docs`` with what is left of each text, and the names of the added columns.
 
@@ -214,7 +226,8 @@ def strip_repeats(docs: DataFrame, id_col: str, text_col: str, *, common: int =
     where ``docs`` has these already.  Null texts are empty.  A null id counts as the
     largest, and rows with equal ids leave each other alone.  The strings of an anchor are
     dealt out one by one if it has more than ``common`` marks: up to two for each chunk that
-    has it, and one for every 64 places.
+    has it, and one for every 64 places.  With ``whole_characters`` a character that a removed
+    run cuts in two is missing from ``kept`` as a whole; the counts stay those of the runs.
     """
     added = {name: free_name(docs, name) for name in ("kept", "n_bytes", "n_removed", "n_spans")}
     chunk_name = free_name(docs, "chunk")
@@ -304,7 +317,7 @@ def strip_repeats(docs: DataFrame, id_col: str, text_col: str, *, common: int =
                         schema=_STRINGS)
 
     def one_by_one(single: list[tuple], chunk: int) -> list[tuple]:
-        """Rows for the parts above the anchors' ones: strings, smallest and largest ids."""
+        """Rows for the parts above the anchors' ones: digests, smallest and largest ids."""
         texts, starts, codes, ids = zip(*single, strict=True)
         shifts = np.cumsum([0, *map(len, texts)])
         text = np.concatenate(texts)
@@ -314,30 +327,27 @@ def strip_repeats(docs: DataFrame, id_col: str, text_col: str, *, common: int =
         part = (codes % np.uint64(parts)).astype(np.int64)
         order = np.argsort(part, kind="stable")
         cuts = np.flatnonzero(np.diff(part[order])) + 1
-        return [(parts + int(part[at[0]]), chunk, _strings(text)[places[at]].tobytes(), b"", b"",
+        digests = np.column_stack([codes, second_hashes(text, places)]).astype("<u8")
+        return [(parts + int(part[at[0]]), chunk, digests[at].tobytes(), b"", b"",
                  np.stack([least[at], most[at]]).astype("<i8").tobytes())
                 for at in np.split(order, cuts)]
 
     def find_owners(table: pa.Table) -> pa.Table:
         """Strings that a chunk has in a later document than the first of all, with that one."""
-        owner: dict[bytes, int] = {}
-        rows = []
-        for chunk, data, ids in zip(*(table.column(c).to_pylist() for c in (
-                "chunk", "strings", "places")), strict=True):
-            least, most = np.frombuffer(ids, "<i8").reshape(2, -1)
-            strings = [data[i:i + LENGTH] for i in range(0, len(data), LENGTH)]
-            for string, doc in zip(strings, least.tolist(), strict=True):
-                if doc <= owner.get(string, _LAST):
-                    owner[string] = doc
-            rows.append((chunk, data, most))
-        out = []
-        for chunk, data, most in rows:
-            first = np.fromiter((owner[data[i:i + LENGTH]] for i in range(0, len(data), LENGTH)),
-                                np.int64, len(most))
-            late = first < most
-            if late.any():
-                strings = np.frombuffer(data, np.uint8).reshape(-1, LENGTH)[late]
-                out.append((chunk, first[late].astype("<i8").tobytes(), strings.tobytes()))
+        digests = [np.frombuffer(x.as_py(), "<u8").reshape(-1, 2) for x in table.column("strings")]
+        ids = [np.frombuffer(x.as_py(), "<i8").reshape(2, -1) for x in table.column("places")]
+        (codes, checks), (least, most) = np.concatenate(digests).T, np.concatenate(ids, axis=1)
+        order = np.lexsort((checks, codes))
+        new = np.flatnonzero(np.concatenate([[True], (np.diff(codes[order]) != 0)
+                                             | (np.diff(checks[order]) != 0)]))
+        owner = np.empty_like(least)
+        owner[order] = np.repeat(np.minimum.reduceat(least[order], new), np.diff(new, append=len(order)))
+        late, start, out = owner < most, 0, []
+        for chunk, digest in zip(table.column("chunk"), digests, strict=True):
+            here = slice(start, start := start + len(digest))
+            if late[here].any():
+                out.append((chunk.as_py(), owner[here][late[here]].astype("<i8").tobytes(),
+                            digest[late[here]].tobytes()))
         columns = zip(*out, strict=True) if out else [[]] * 3
         return pa.table([pa.array(c, t) for c, t in zip(columns, _SPANS.types, strict=True)],
                         schema=_SPANS)
@@ -413,7 +423,10 @@ def strip_repeats(docs: DataFrame, id_col: str, text_col: str, *, common: int =
             edge[taken + LENGTH] -= 1
             removed = np.cumsum(edge) > 0
             n_spans = int((removed & ~np.concatenate([[False], removed[:-1]])).sum())
-            out.append((data[~removed[:-1]].tobytes(), len(data), int(removed.sum()), n_spans))
+            gone = removed[:-1]
+            if whole_characters and n_spans:
+                gone = without_cut_characters(data, gone)
+            out.append((data[~gone].tobytes(), len(data), int(removed.sum()), n_spans))
         columns = [table.column(i) for i in range(len(names))]
         kinds = (pa.binary(), pa.int64(), pa.int64(), pa.int64())
         return pa.table([*columns, *(pa.array(c, k) for c, k in zip(zip(*out, strict=True), kinds,
@@ -468,9 +481,8 @@ def remove_repeated_passages(docs: DataFrame, id_col: str, text_col: str) -> Dat
     A character that a removed run cuts in two goes as a whole.  Documents of which
     nothing is left go too; null and empty texts stay.
     """
-    stripped, added = strip_repeats(docs, id_col, text_col)
+    stripped, added = strip_repeats(docs, id_col, text_col, whole_characters=True)
     left = F.when(stripped[added["n_removed"]] == 0, stripped[text_col]).otherwise(
-        F.try_validate_utf8(F.regexp_replace(F.make_valid_utf8(
-            stripped[added["kept"]].cast("string")), "�", "")))
+        stripped[added["kept"]].cast("string"))
     gone = (F.col(added["n_removed"]) > 0) & (F.col(added["n_removed"]) == F.col(added["n_bytes"]))
     return stripped.where(~gone).withColumn(text_col, left).select(*docs.columns)

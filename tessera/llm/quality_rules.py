@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-BUCKETS = 1 << 12
+BUCKETS = 1 << 16
+SAMPLE = 20_000
 WINDOW = 8
 SYMBOLS = r"[#*$%&|<>]"
 _SPACE = r"[\x20\x09-\x0D]+"
@@ -38,17 +39,22 @@ def exploded_ngrams(docs: DataFrame, *keep: str) -> DataFrame:
                         .alias("two"))
 
 
-def log_ratios(docs: DataFrame, trusted: str, smoothing: float = 1.0) -> list[float]:
-    """Log-likelihood ratio of each bucket, documents with a ``trusted`` mark against all."""
-    counts = (exploded_ngrams(docs, trusted)
-              .select(trusted, F.explode(F.array("one", "two")).alias("bucket"))
-              .where("bucket is not null").groupBy("bucket")
-              .agg(F.count("*"), F.count(trusted)).collect())
-    table = [[smoothing, smoothing] for _ in range(BUCKETS)]
-    for bucket, every, good in counts:
-        table[bucket] = [every + smoothing, good + smoothing]
-    every, good = (sum(row[i] for row in table) for i in (0, 1))
-    return [log(row[1] / good) - log(row[0] / every) for row in table]
+def bucket_counts(docs: DataFrame) -> dict[int, int]:
+    """Number of n-grams of all ``docs`` in each bucket."""
+    return dict(exploded_ngrams(docs).select(F.explode(F.array("one", "two")).alias("bucket"))
+                .where("bucket is not null").groupBy("bucket").count().collect())
+
+
+def log_ratios(every: dict[int, int], trusted: dict[int, int]) -> list[float]:
+    """Log-likelihood ratio of each bucket, trusted documents against all.
+
+    Both multinomials are smoothed.  The trusted one leans on that of the corpus, so that a
+    bucket of which little is known says little.
+    """
+    n, n_trusted = sum(every.values()) + BUCKETS, sum(trusted.values()) + BUCKETS
+    share = [(every.get(bucket, 0) + 1) / n for bucket in range(BUCKETS)]
+    return [log((trusted.get(bucket, 0) / p + BUCKETS) / n_trusted)
+            for bucket, p in enumerate(share)]
 
 
 def ngram_means(docs: DataFrame, ratios: list[float]) -> DataFrame:
@@ -57,7 +63,9 @@ def ngram_means(docs: DataFrame, ratios: list[float]) -> DataFrame:
     The rows of a document are neighbours, so they are summed before they are shuffled.
     A document that occurs twice has twice the sum and twice the n-grams.
     """
-    weights = F.lit(ratios)
+    # One text, which the optimiser turns into a constant array; a literal for each bucket
+    # would be an expression for each.
+    weights = F.split(F.lit(" ".join(f"{ratio:.6f}" for ratio in ratios)), " ").cast("array<double>")
     ratio = F.get(weights, F.col("one")) + F.coalesce(F.get(weights, F.col("two")), F.lit(0.0))
     return (exploded_ngrams(docs, "id", "text_key").groupBy("id", "text_key")
             .agg((F.sum(ratio) / (F.count("one") + F.count("two"))).alias("ngram_mean")))
@@ -77,43 +85,26 @@ def may_repeat(words: Column) -> Column:
     return F.size(F.array_distinct(threes)) < F.size(words)
 
 
-def window_hashes(words: Column) -> Column:
-    """Sorted longs of a text's word windows: hash above, place in the low bits.
-
-    The number of low bits follows the number of words, so any length fits.  Texts
-    without a repeated window may get an empty list.
-    """
+def windows_of(words: Column) -> Column:
+    """Hash and place of a text's word windows, sorted.  Texts without a repeated window may
+    get an empty list."""
     last = F.size(words) - WINDOW
-    place_bits = _place_bits(words)
     starts = F.when((last >= 0) & may_repeat(words), F.sequence(F.lit(0), last))
-    marked = F.transform(
+    return F.sort_array(F.transform(
         F.coalesce(starts, F.array().cast("array<int>")),
-        lambda i: _shifted("shiftleft", F.xxhash64(F.slice(words, i + 1, WINDOW)), place_bits)
-        .bitwiseOR(i.cast("long")))
-    return F.sort_array(marked)
-
-
-def _place_bits(words: Column) -> Column:
-    return F.length(F.bin(F.size(words).cast("long"))).cast("int")
-
-
-def _shifted(function: str, value: Column, by: Column) -> Column:
-    return F.call_function(function, value, by)
+        lambda i: F.struct(F.xxhash64(F.slice(words, i + 1, WINDOW)).alias("hash"), i.alias("at"))))
 
 
-def repeated_words(words: Column, windows: Column) -> Column:
+def repeated_words(windows: Column) -> Column:
     """Number of words in windows that occur twice or more; ``windows`` as sorted above.
 
-    Windows that share a hash are neighbours in the sorted list.  Each covers its words
-    up to the start of the next repeated window.
+    Equal windows are neighbours in the sorted list.  Each covers its words up to the start
+    of the next repeated window.
     """
-    bits = _place_bits(words)
-    same = lambda a, b: _shifted("shiftright", a.bitwiseXOR(b), bits) == 0
     repeated = F.filter(windows, lambda x, i: (
-        F.coalesce(same(x, F.get(windows, i - 1)), F.lit(False))
-        | F.coalesce(same(x, F.get(windows, i + 1)), F.lit(False))))
-    low = _shifted("shiftleft", F.lit(1).cast("long"), bits) - 1
-    places = F.sort_array(F.transform(repeated, lambda x: x.bitwiseAND(low)))
+        F.coalesce(x["hash"] == F.get(windows, i - 1)["hash"], F.lit(False))
+        | F.coalesce(x["hash"] == F.get(windows, i + 1)["hash"], F.lit(False))))
+    places = F.sort_array(F.transform(repeated, lambda x: x["at"].cast("long")))
     covered = F.aggregate(
         places, F.struct(F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("end")),
         lambda state, at: F.struct(
@@ -124,10 +115,11 @@ def repeated_words(words: Column, windows: Column) -> Column:
 
 def judge_documents(docs: DataFrame, id_col: str, text_col: str, trusted: DataFrame, *,
                     least_words: int = 20, most_repeated: int = 30,
-                    threshold: float = -0.05) -> DataFrame:
+                    threshold: float = -0.2, sample: int = SAMPLE) -> DataFrame:
     """Counts of defects and the verdict on every document.
 
-    ``trusted (id)`` lists the documents whose text is a model for the rest.  One row
+    ``trusted (id)`` lists the documents whose text is a model for the rest; ``sample`` of
+    them at most are read, chosen by a hash of the id.  The corpus is counted whole.  One row
     per document: ``id``, ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``,
     ``n_repeat_words``, ``base_failed`` (too few words, or over ``most_repeated`` percent
     of them in repeated windows), ``ngram_score`` and ``kept``.  A null text is empty and
@@ -136,17 +128,18 @@ def judge_documents(docs: DataFrame, id_col: str, text_col: str, trusted: DataFr
     """
     plain = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     marks = trusted.select(F.col(trusted.columns[0]).alias("trusted_id")).distinct()
-    marked = plain.join(marks, plain["id"] == marks["trusted_id"], "left")
-    ratios = log_ratios(with_words(marked, F.col("text")), "trusted_id")
+    chosen = marks.orderBy(F.xxhash64("trusted_id"), "trusted_id").limit(sample)
+    models = plain.join(F.broadcast(chosen), plain["id"] == chosen["trusted_id"], "left_semi")
+    ratios = log_ratios(*(bucket_counts(with_words(rows, F.col("text"))) for rows in (plain, models)))
     worded = with_words(plain, F.col("text")).withColumn("text_key", F.xxhash64("text"))
-    counted = worded.withColumn("windows", window_hashes(F.col("words")))
+    counted = worded.withColumn("windows", windows_of(F.col("words")))
     text, words = F.coalesce("text", F.lit("")), F.col("words")
     measured = counted.select(
         "id", "text_key", F.size(words).cast("long").alias("n_words"),
         F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
         F.regexp_count(text, F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
         repeated_lines(text).cast("long").alias("n_dup_lines"),
-        repeated_words(words, F.col("windows")).alias("n_repeat_words"))
+        repeated_words(F.col("windows")).alias("n_repeat_words"))
     means = ngram_means(worded, ratios).toDF("mean_id", "mean_key", "ngram_mean")
     rows = measured.join(means, measured["id"].eqNullSafe(means["mean_id"])
                          & (measured["text_key"] == means["mean_key"]), "left")
