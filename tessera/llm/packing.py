@@ -17,7 +17,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tessera.llm.texts import TextEncoder, id_and_text, in_batches, rows_of
 
@@ -132,8 +131,3 @@ def _arrow_type(plain: DataFrame) -> pa.DataType:
     from pyspark.sql.pandas.types import to_arrow_type
 
     return to_arrow_type(plain.schema["id"].dataType)
-
-
-def pieces_with_checksums(pieces: DataFrame) -> DataFrame:
-    """Pieces with the CRC-32 of their ids in place of the ids."""
-    return pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")
