@@ -165,6 +165,20 @@ def cell_mobility_profile(indexed: DataFrame, bucket_s: int = DEFAULT_BUCKET_S,
             .select("hex_id", "devices_count", "duration_s"))
 
 
+def cell_profile_by_day(indexed: DataFrame) -> DataFrame:
+    """Visitor count and median dwell per cell and calendar day (UTC).
+
+    Trajectories are not cut by day: a dwell counts whole on the day on which it began.
+    """
+    day = F.to_date("timestamp").alias("day")
+    seen = (indexed.where("hex_id is not null and timestamp is not null")
+            .select("hex_id", day, "device_id").distinct()
+            .groupBy("hex_id", "day").agg(F.count("*").alias("devices_count")))
+    dwells = (dwell_times(indexed).groupBy("hex_id", F.to_date("entered").alias("day"))
+              .agg(F.median(F.col("dwell_s").cast("double")).alias("duration_s")))
+    return seen.join(dwells, ["hex_id", "day"], "left")
+
+
 def distinct_cells(indexed: DataFrame) -> DataFrame:
     """Distinct non-null cells with their number of ping rows."""
     return (indexed.where(F.col("hex_id").isNotNull())

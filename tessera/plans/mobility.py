@@ -111,6 +111,11 @@ def mobility_by_nearest_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     return with_group_median(summary, cells, "closest_city", "duration_s", "median_duration_s")
 
 
+def cell_profile_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visitors and median dwell of each cell on each day."""
+    return mobility.cell_profile_by_day(indexed_pings(spark, tables_dir))
+
+
 def cell_residents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Residents of each cell, by where devices spend their nights, and other visitors."""
     return mobility.cell_residents(indexed_pings(spark, tables_dir))

@@ -106,6 +106,17 @@ SELECT b.device_id, CAST(b.pings AS BIGINT) AS pings, CAST(coalesce(v.visits, 0)
        CAST(coalesce(d.dwell_s, 0) AS BIGINT) AS dwell_s
 FROM base b LEFT JOIN v USING (device_id) LEFT JOIN d USING (device_id)"""
 
+CELL_PROFILE_BY_DAY = VISITS + """,
+seen AS (
+  SELECT hex_id, day, count(*) AS devices_count
+  FROM (SELECT DISTINCT hex_id, CAST(ts AS DATE) AS day, device_id FROM indexed
+        WHERE hex_id IS NOT NULL AND ts IS NOT NULL) d
+  GROUP BY hex_id, day),
+stays AS (SELECT hex_id, CAST(entered AS DATE) AS day, median(CAST(dwell_s AS DOUBLE)) AS duration_s
+          FROM dwells GROUP BY ALL)
+SELECT hex_id, day, CAST(devices_count AS BIGINT) AS devices_count, duration_s
+FROM seen LEFT JOIN stays USING (hex_id, day)"""
+
 CELL_RESIDENTS = VISITS + """,
 spans AS (SELECT device_id, hex_id, epoch(entered) AS a, epoch(entered) + dwell_s AS b FROM dwells),
 nights AS (
@@ -155,6 +166,7 @@ QUERIES = {
     "cell_visitors": CELL_VISITORS,
     "cell_median_dwell": CELL_MEDIAN_DWELL,
     "cell_mobility_profile": CELL_MOBILITY_PROFILE,
+    "cell_profile_by_day": CELL_PROFILE_BY_DAY,
     "cell_residents": CELL_RESIDENTS,
     "cell_profile_resumable_write": CELL_MOBILITY_PROFILE,
     "distinct_cells": DISTINCT_CELLS,
