@@ -148,6 +148,8 @@ class Owners:
         first = np.searchsorted(self.codes, codes[places])
         known = self.codes[np.minimum(first, len(self.codes) - 1)] == codes[places]
         places, first = places[known], first[known]
+        if not len(places):
+            return places
         codes, checks, found = codes[places], second_hashes(data, places), []
         for i in range(self.most):  # more than one only where first hashes clash
             at = np.minimum(first + i, len(self.codes) - 1)
@@ -192,21 +194,31 @@ def shared_intervals(text: np.ndarray, length: int) -> np.ndarray:
 
 def _sorted_places(text: np.ndarray, length: int) -> np.ndarray:
     """Places of a ring of symbols, sorted by the ``length`` symbols or more that follow."""
-    rank, held, bits, join = text.astype(np.int64), 1, 9, 7
+    rank, held, bits = text.astype(np.int64), 1, 9
+    places = np.arange(len(text))
+    place_bits = len(text).bit_length()
     while True:
-        # As many neighbouring ranks as fit in 63 bits make the next, longer key.
+        # As many neighbouring ranks as fit in 63 bits make the next, longer key.  With its
+        # place in the lowest bits a key needs no argsort, which takes far longer than a sort.
+        packed = 2 * bits + place_bits <= 63
+        room = 63 - place_bits if packed else 63
+        join = max(2, min(room // bits, -(-length // held)))
         key = rank
         for k in range(1, join):
             key = key << bits | np.roll(rank, -k * held)
         held *= join
-        order = np.argsort(key)
+        if packed:
+            found = np.sort(key << place_bits | places)
+            order = found & ((1 << place_bits) - 1)
+            found >>= place_bits
+        else:
+            order = np.argsort(key)
+            found = key[order]
         if held >= length:
             return order
-        found = key[order]
         rank = np.empty_like(found)
         rank[order] = np.concatenate([[0], np.cumsum(found[1:] != found[:-1])])
         bits = max(1, int(rank.max()).bit_length())
-        join = max(2, min(63 // bits, -(-length // held)))
 
 
 def without_cut_characters(data: np.ndarray, removed: np.ndarray) -> np.ndarray:
@@ -250,14 +262,17 @@ def strip_repeats(docs: DataFrame, id_col: str, text_col: str, *, common: int =
         return table.take(pa.array(sorted(range(len(keys)), key=keys.__getitem__), pa.int64()))
 
     def find_anchors(table: pa.Table) -> pa.Table:
-        found = [np.unique(_by_part(anchor_runs(data)[0], parts), return_counts=True)
-                 for _, data in documents(table)]
-        codes, which, counts = np.unique(np.concatenate([codes for codes, _ in found]),
-                                         return_inverse=True, return_counts=True)
-        places = np.bincount(which, np.concatenate([n for _, n in found]), len(codes))
+        found = [anchor_runs(data)[0] for _, data in documents(table)]
+        codes = _by_part(np.concatenate(found), parts)
+        rows = np.repeat(np.arange(len(found)), [len(x) for x in found])
+        order = np.argsort(codes, kind="stable")
+        codes, rows = codes[order], rows[order]
+        starts = _run_starts(codes)
+        places = np.diff(starts, append=len(codes))
         # Twice for an anchor that two documents of the chunk have, and more for a common one.
-        marks = np.minimum(counts, 2) + places.astype(np.int64) // _STEP
-        return _packed(np.repeat(codes, marks), table.column(chunk_name)[0].as_py())
+        several = rows[starts] != rows[starts + places - 1]
+        return _packed(np.repeat(codes[starts], 1 + several + places // _STEP),
+                       table.column(chunk_name)[0].as_py())
 
     def _packed(codes: np.ndarray, chunk: int) -> pa.Table:
         places = (codes >> np.uint64(32)).astype(np.int64)
@@ -270,12 +285,17 @@ def strip_repeats(docs: DataFrame, id_col: str, text_col: str, *, common: int =
 
     def find_shared(table: pa.Table) -> pa.Table:
         lists = [np.frombuffer(x.as_py(), "<u4") for x in table.column("anchors")]
-        codes, counts = np.unique(np.concatenate(lists), return_counts=True)
-        few, many = codes[(counts > 1) & (counts <= common)], codes[counts > max(1, common)]
-        pick = lambda wanted: pa.array([np.intersect1d(x, wanted).tobytes() for x in lists],
-                                       pa.binary())
+        codes, which, counts = np.unique(np.concatenate(lists), return_inverse=True,
+                                         return_counts=True)
+        marks = np.split(counts[which], np.cumsum([len(x) for x in lists])[:-1])
+        few, many = [], []
+        for anchors, n in zip(lists, marks, strict=True):  # each list is sorted
+            starts = _run_starts(anchors)
+            anchors, n = anchors[starts], n[starts]
+            few.append(anchors[(n > 1) & (n <= common)].tobytes())
+            many.append(anchors[n > max(1, common)].tobytes())
         return pa.table({"part": table.column("part"), "chunk": table.column("chunk"),
-                         "anchors": pick(few), "common": pick(many)})
+                         "anchors": pa.array(few, pa.binary()), "common": pa.array(many, pa.binary())})
 
     def cut_strings(table: pa.Table, anchors: pa.Table) -> pa.Table:
         def listed(name: str) -> np.ndarray:
@@ -288,12 +308,12 @@ def strip_repeats(docs: DataFrame, id_col: str, text_col: str, *, common: int =
         many = listed("common")
         wanted = np.sort(np.concatenate([listed("anchors"), many]))
         single: list[tuple] = []
-        found: dict[int, dict[bytes, list[int]]] = {}
+        numbers: dict[bytes, int] = {}
+        own, part, places = [], [], []
         for row, (doc, data) in enumerate(documents(in_order(table)) if len(wanted) else ()):
             codes, firsts, ends = anchor_runs(data)
             codes = _by_part(codes, parts)
             at = np.minimum(np.searchsorted(wanted, codes), len(wanted) - 1)
-            whole = data.tobytes()
             use = wanted[at] == codes
             if len(many):
                 often = use & (many[np.minimum(np.searchsorted(many, codes), len(many) - 1)] == codes)
@@ -302,20 +322,41 @@ def strip_repeats(docs: DataFrame, id_col: str, text_col: str, *, common: int =
                     starts = np.flatnonzero(np.repeat(often, ends - firsts))
                     single.append((data, starts, string_hashes(data)[starts], doc))
             use = np.flatnonzero(use)
-            for part, first, end in zip((codes[use] >> np.uint64(32)).tolist(),
-                                        firsts[use].tolist(), ends[use].tolist(), strict=True):
-                found.setdefault(part, {}).setdefault(
-                    whole[first:end + LENGTH - 1], []).extend((doc, row, first))
-        rows = [(part, table.column(chunk_name)[0].as_py(), b"".join(strings),
-                 _ints(map(len, strings)), _ints(len(x) // 3 for x in strings.values()),
-                 _ints(n for x in strings.values() for n in x))
-                for part, strings in found.items()]
+            if len(use):
+                whole, firsts, ends = data.tobytes(), firsts[use], ends[use] + LENGTH - 1
+                own.append(np.array([numbers.setdefault(whole[first:end], len(numbers)) for first, end
+                                     in zip(firsts.tolist(), ends.tolist(), strict=True)]))
+                part.append((codes[use] >> np.uint64(32)).astype(np.int64))
+                place = np.empty(len(use), _PLACE)
+                place["doc"], place["row"], place["first"] = doc, row, firsts
+                places.append(place)
+        rows = by_anchor(list(numbers), *map(np.concatenate, (own, part, places)),
+                         table.column(chunk_name)[0].as_py()) if numbers else []
         if single:
             rows += one_by_one(single, table.column(chunk_name)[0].as_py())
         columns = zip(*rows, strict=True) if rows else [[]] * 6
         return pa.table([pa.array(c, t) for c, t in zip(columns, _STRINGS.types, strict=True)],
                         schema=_STRINGS)
 
+    def by_anchor(strings: list[bytes], own: np.ndarray, part: np.ndarray, places: np.ndarray,
+                  chunk: int) -> list[tuple]:
+        """Rows for the anchors' parts: different strings, and the places of each."""
+        part_of = np.empty(len(strings), np.int64)
+        part_of[own] = part  # equal strings have equal anchors
+        order = np.argsort(part_of, kind="stable")
+        counts = np.bincount(own)[order]
+        rank = np.empty_like(order)
+        rank[order] = np.arange(len(order))
+        places = places[np.argsort(rank[own], kind="stable")]
+        lengths = np.fromiter(map(len, strings), np.int64, len(strings))[order]
+        starts = _run_starts(part_of[order])
+        ends = np.append(starts[1:], len(order))
+        reach = np.concatenate([[0], np.cumsum(counts)])
+        return [(int(part_of[order[a]]), chunk, b"".join([strings[i] for i in order[a:b].tolist()]),
+                 lengths[a:b].astype("<i4").tobytes(), counts[a:b].astype("<i4").tobytes(),
+                 places[reach[a]:reach[b]].tobytes())
+                for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]
+
     def one_by_one(single: list[tuple], chunk: int) -> list[tuple]:
         """Rows for the parts above the anchors' ones: digests, smallest and largest ids."""
         texts, starts, codes, ids = zip(*single, strict=True)
@@ -358,16 +399,16 @@ def strip_repeats(docs: DataFrame, id_col: str, text_col: str, *, common: int =
         numbers: dict[bytes, int] = {}
         chunk, string, doc, place, first = ([] for _ in range(5))
         for row in table.to_pylist():
-            ends = np.cumsum(np.frombuffer(row["lengths"], "<i8"))
+            ends = np.cumsum(np.frombuffer(row["lengths"], "<i4"), dtype=np.int64)
             data = row["strings"]
             own = [numbers.setdefault(data[a:b], len(numbers))
                    for a, b in zip([0, *ends[:-1].tolist()], ends.tolist(), strict=True)]
-            places = np.frombuffer(row["places"], "<i8").reshape(-1, 3)
-            string.append(np.repeat(own, np.frombuffer(row["counts"], "<i8")))
+            places = np.frombuffer(row["places"], _PLACE)
+            string.append(np.repeat(own, np.frombuffer(row["counts"], "<i4")))
             chunk.append(np.full(len(places), row["chunk"]))
-            doc.append(places[:, 0])
-            place.append(places[:, 1])
-            first.append(places[:, 2])
+            doc.append(places["doc"])
+            place.append(places["row"].astype(np.int64))
+            first.append(places["first"].astype(np.int64))
         chunk, string, doc, place, first = map(np.concatenate, (chunk, string, doc, place, first))
         owner = np.full(len(numbers), _LAST)
         np.minimum.at(owner, string, doc)
@@ -455,8 +496,12 @@ _STRINGS = pa.schema([("part", pa.int32()), ("chunk", pa.int32()), ("strings", p
 _SPANS = pa.schema([("chunk", pa.int32()), ("spans", pa.binary()), ("strings", pa.binary())])
 
 
-def _ints(values) -> bytes:
-    return np.fromiter(values, "<i8").tobytes()
+_PLACE = np.dtype([("doc", "<i8"), ("row", "<i4"), ("first", "<i4")])
+
+
+def _run_starts(values: np.ndarray) -> np.ndarray:
+    """Where runs of equal values start."""
+    return np.flatnonzero(np.concatenate([np.ones(min(1, len(values)), bool), values[1:] != values[:-1]]))
 
 
 def _merged(spans: np.ndarray) -> np.ndarray:
