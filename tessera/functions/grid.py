@@ -78,6 +78,21 @@ def with_coordinates(df: DataFrame, hex_id: str = "hex_id") -> DataFrame:
         "s", F.col("q") + F.col("r"))
 
 
+def with_surroundings(df: DataFrame, steps: int, hex_id: str = "hex_id",
+                      name: str = "around") -> DataFrame:
+    """One row for each cell at most ``steps`` away, the cell itself included, as ``name``.
+
+    Ids that are none of the grid's have no surroundings and give no row.
+    """
+    moves = [F.struct(F.lit(q).alias("q"), F.lit(r).alias("r")) for q in range(-steps, steps + 1)
+             for r in range(max(-steps, -steps - q), min(steps, steps - q) + 1)]
+    near = with_coordinates(df, hex_id).where("q is not null").withColumn(
+        "__move", F.explode(F.array(*moves)))
+    return near.withColumn(name, F.concat_ws(":", "res", F.col("q") + F.col("__move.q"),
+                                             F.col("r") + F.col("__move.r"))
+                           ).drop("res", "q", "r", "s", "__move")
+
+
 def with_centre(df: DataFrame, resolution: int = 8, hex_id: str = "hex_id") -> DataFrame:
     """``df`` with the centre ``lat``, ``lon`` in degrees of each cell id of one resolution."""
     e = edge_km(resolution) / EARTH_RADIUS_KM

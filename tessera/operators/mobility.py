@@ -19,7 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.grid import valid_point, with_hex_cell
+from tessera.functions.geodesy import lambert_km
+from tessera.functions.grid import valid_point, with_centre, with_hex_cell
 from tessera.functions.timecols import epoch_to_ntz, ntz_to_epoch
 
 DEFAULT_BUCKET_S = 3600
@@ -114,6 +115,25 @@ def dwell_times(indexed: DataFrame, bucket_s: int = DEFAULT_BUCKET_S) -> DataFra
     return _dwell_rows(indexed, bucket_s)
 
 
+def origin_destination_flows(indexed: DataFrame, bucket_s: int = DEFAULT_BUCKET_S) -> DataFrame:
+    """Trips between each two cells: their number, devices and exact median travel time.
+
+    A trip is two consecutive pings of a device in different cells.  It takes the seconds
+    between them, however long the gap.
+    """
+    w, here = _bucket_window(), F.struct("hex_id", "t")
+    local = (_points(indexed, bucket_s).withColumn("last_local", F.lag(here).over(w))
+             .withColumn("bucket_last", F.lead("t").over(w).isNull()))
+    edges = local.where("bucket_last").select(
+        "device_id", "b", F.lag(here).over(_device_window()).alias("last_before"))
+    moves = (local.join(edges, ["device_id", "b"])
+             .withColumn("origin", F.coalesce("last_local", "last_before"))
+             .where("origin.hex_id != hex_id"))
+    return (moves.groupBy(F.col("origin.hex_id").alias("from_hex"), F.col("hex_id").alias("to_hex"))
+            .agg(F.count("*").alias("trips"), F.count_distinct("device_id").alias("devices_count"),
+                 F.median((F.col("t") - F.col("origin.t")).cast("double")).alias("median_travel_s")))
+
+
 def cell_visitors(indexed: DataFrame) -> DataFrame:
     """Distinct devices per cell, a null device counting as one more device.
 
@@ -227,13 +247,26 @@ def device_trajectory_summary(indexed: DataFrame, bucket_s: int = DEFAULT_BUCKET
 
 
 NIGHT = (3 * 3600, 11 * 3600)  # 22:00 to 06:00 local time, in UTC
+WORK = (14 * 3600, 22 * 3600)  # 09:00 to 17:00 local time, in UTC
+WORKDAYS = 5  # Monday to Friday
 
 
-def _night_seconds_until(t: Column, night: tuple[int, int]) -> Column:
-    """Seconds of all nights from the epoch to ``t``."""
-    start, end = night
+def _seconds_until(t: Column, hours: tuple[int, int], weekdays: int) -> Column:
+    """Seconds up to ``t`` that fall in ``hours`` of the first ``weekdays`` days of a week,
+    counted from a fixed Monday."""
+    start, end = hours
+    day = F.floor(t / 86400) + F.lit(3)  # the epoch was a Thursday
+    weekday = F.pmod(day, F.lit(7))
     today = F.greatest(F.lit(0), F.least(F.pmod(t, F.lit(86400)) - start, F.lit(end - start)))
-    return F.floor(t / 86400) * (end - start) + today
+    days = F.floor(day / 7) * weekdays + F.least(weekday, F.lit(weekdays))
+    return days * (end - start) + F.when(weekday < weekdays, today).otherwise(0)
+
+
+def _seconds_inside(hours: tuple[int, int], weekdays: int = 7) -> Column:
+    """The part of a dwell's seconds that falls in ``hours`` of those days."""
+    start = ntz_to_epoch("entered")
+    return (_seconds_until(start + F.col("dwell_s"), hours, weekdays)
+            - _seconds_until(start, hours, weekdays))
 
 
 def home_cells(dwells: DataFrame, night: tuple[int, int] = NIGHT) -> DataFrame:
@@ -243,10 +276,7 @@ def home_cells(dwells: DataFrame, night: tuple[int, int] = NIGHT) -> DataFrame:
     count, with the part that falls in nights.  Ties go to the smallest id; devices without
     night time have no home.
     """
-    start = ntz_to_epoch("entered")
-    inside = (_night_seconds_until(start + F.col("dwell_s"), night)
-              - _night_seconds_until(start, night))
-    by_cell = (dwells.groupBy("device_id", "hex_id").agg(F.sum(inside).alias("night_s"))
+    by_cell = (dwells.groupBy("device_id", "hex_id").agg(F.sum(_seconds_inside(night)).alias("night_s"))
                .where("night_s > 0"))
     best = F.min(F.struct((-F.col("night_s")).alias("less"), "hex_id")).alias("best")
     return by_cell.groupBy("device_id").agg(best).select(
@@ -264,6 +294,35 @@ def cell_residents(indexed: DataFrame, night: tuple[int, int] = NIGHT) -> DataFr
         "hex_id", residents.alias("residents"), (F.col("devices") - residents).alias("visitors"))
 
 
+def commute_profile(dwells: DataFrame, night: tuple[int, int] = NIGHT,
+                    work: tuple[int, int] = WORK, workdays: int = WORKDAYS) -> DataFrame:
+    """Residents of each home cell, how many of them commute, and the median distance.
+
+    A device lives where it spends most night time, and works where it spends most working
+    time; ties go to the smallest id.  It commutes if these are two cells.  The distance is
+    that between their centres.
+    """
+    by_cell = dwells.groupBy("device_id", "hex_id").agg(
+        F.sum(_seconds_inside(night)).alias("night_s"),
+        F.sum(_seconds_inside(work, workdays)).alias("work_s"))
+
+    def main_cell(seconds: str) -> Column:
+        ranked = F.struct((-F.col(seconds)).alias("less"), "hex_id")
+        return F.min(F.when(F.col(seconds) > 0, ranked))["hex_id"]
+
+    people = (by_cell.groupBy("device_id")
+              .agg(main_cell("night_s").alias("home"), main_cell("work_s").alias("workplace"))
+              .where("home is not null"))
+    for place in ("home", "workplace"):
+        people = with_centre(people, hex_id=place).withColumnsRenamed(
+            {"lat": f"{place}_lat", "lon": f"{place}_lon"})
+    km = F.when(F.col("workplace") != F.col("home"),
+                lambert_km("home_lat", "home_lon", "workplace_lat", "workplace_lon"))
+    return (people.select(F.col("home").alias("hex_id"), km.alias("km")).groupBy("hex_id")
+            .agg(F.count("*").alias("residents"), F.count("km").alias("commuters"),
+                 F.median("km").alias("median_commute_km")))
+
+
 PING_DEFECTS = ["total", "null_device", "null_coordinates", "invalid_coordinates",
                 "zero_coordinates", "null_timestamp", "repeated_row"]
 

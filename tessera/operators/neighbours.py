@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.grid import with_coordinates
+from tessera.functions.grid import with_coordinates, with_surroundings
 from tessera.session import checkpoint_dir
 
 _AXES = ("q", "r", "s")
@@ -88,6 +88,33 @@ def nearest_cells(cells: DataFrame, donors: DataFrame) -> DataFrame:
     return cells.select("hex_id").join(found, "hex_id", "left")
 
 
+def surrounding_mobility(cells: DataFrame, indexed: DataFrame, dwells: DataFrame,
+                         steps: int = 5) -> DataFrame:
+    """Device activity around each of ``cells (hex_id)``, at most ``steps`` away.
+
+    Gives the number of surrounding cells with a ping, the distinct devices seen in them (null
+    is one more device) and the exact median of all their dwells.  Devices and dwell times are
+    counted by cell before they meet the cells whose surroundings they are in.
+    """
+    cells = cells.select("hex_id").distinct()
+    around = with_surroundings(cells, steps).select(F.col("hex_id").alias("centre"),
+                                                    F.col("around").alias("hex_id"))
+    seen = indexed.where("hex_id is not null").select("hex_id", "device_id").distinct()
+    devices = (around.join(seen, "hex_id").select("centre", "device_id").distinct()
+               .groupBy("centre").agg(F.count("*").alias("devices_count")))
+    visited = (around.join(seen.select("hex_id").distinct(), "hex_id")
+               .groupBy("centre").agg(F.count("*").alias("visited_cells")))
+    times = dwells.groupBy("hex_id", "dwell_s").agg(F.count("*").alias("n"))
+    medians = (around.join(times, "hex_id").groupBy("centre")
+               .agg(F.percentile(F.col("dwell_s").cast("double"), 0.5, F.col("n")).alias("duration_s")))
+    result = cells.withColumnRenamed("hex_id", "centre")
+    for part in (visited, devices, medians):
+        result = result.join(part, "centre", "left")
+    return result.select(F.col("centre").alias("hex_id"), *[
+        F.coalesce(n, F.lit(0)).cast("bigint").alias(n) for n in ("visited_cells", "devices_count")],
+        "duration_s")
+
+
 def fill_from_nearest(cells: DataFrame, addressed: DataFrame, names: list[str]) -> DataFrame:
     """``cells (hex_id)`` with the ``names`` of their nearest addressed cell.
 

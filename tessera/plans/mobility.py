@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.grid import with_centre, with_hex_cell
-from tessera.operators import geo, mobility
+from tessera.operators import geo, mobility, neighbours
 from tessera.operators.quantiles import group_quantiles, with_group_median
 from tessera.plans.common import (PROFILE_SCHEMA, anchor_features, anchors, fingerprint,
                                   indexed_pings, output, tables)
@@ -121,6 +121,23 @@ def cell_residents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mobility.cell_residents(indexed_pings(spark, tables_dir))
 
 
+def commute_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Residents and commuters of each cell where devices live, and how far they commute."""
+    return mobility.commute_profile(mobility.dwell_times(indexed_pings(spark, tables_dir)))
+
+
+def origin_destination_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips between cells: where each cell's visitors come from and how long they take."""
+    return mobility.origin_destination_flows(indexed_pings(spark, tables_dir))
+
+
+def surrounding_mobility(spark: SparkSession, tables_dir: str, steps: int = 5) -> DataFrame:
+    """Device activity around each listed cell, for cells that few or no pings reached."""
+    t, indexed = tables(spark, tables_dir), indexed_pings(spark, tables_dir)
+    listed = mobility.labelled_cells(t.train_cells, t.test_cells)
+    return neighbours.surrounding_mobility(listed, indexed, mobility.dwell_times(indexed), steps)
+
+
 def city_dwell_quartiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact quartiles of all dwell times around each anchor city.
 

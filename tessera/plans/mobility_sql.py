@@ -135,6 +135,37 @@ SELECT hex_id, CAST(coalesce(residents, 0) AS BIGINT) AS residents,
        CAST(devices - coalesce(residents, 0) AS BIGINT) AS visitors
 FROM seen LEFT JOIN homes USING (hex_id)"""
 
+ORIGIN_DESTINATION_FLOWS = VISITS + """,
+moves AS (
+  SELECT device_id, prev AS from_hex, hex_id AS to_hex,
+         epoch_s - lag(epoch_s) OVER (PARTITION BY device_id ORDER BY epoch_s, hex_id) AS travel_s
+  FROM marked)
+SELECT from_hex, to_hex, count(*) AS trips, count(DISTINCT device_id) AS devices_count,
+       median(CAST(travel_s AS DOUBLE)) AS median_travel_s
+FROM moves WHERE from_hex <> to_hex GROUP BY from_hex, to_hex"""
+
+SURROUNDING_MOBILITY = VISITS + """,
+listed AS (
+  SELECT hex_id, CAST(split_part(hex_id, ':', 2) AS BIGINT) AS q,
+         CAST(split_part(hex_id, ':', 3) AS BIGINT) AS r
+  FROM (SELECT hex_id FROM train_cells UNION SELECT hex_id FROM test_cells) c
+  WHERE hex_id IS NOT NULL),
+visited AS (
+  SELECT hex_id AS seen, CAST(split_part(hex_id, ':', 2) AS BIGINT) AS vq,
+         CAST(split_part(hex_id, ':', 3) AS BIGINT) AS vr
+  FROM (SELECT DISTINCT hex_id FROM indexed WHERE hex_id IS NOT NULL) v),
+near AS (SELECT hex_id, seen FROM listed JOIN visited
+         ON greatest(abs(q - vq), abs(r - vr), abs(q + r - vq - vr)) <= 5),
+counts AS (
+  SELECT near.hex_id, count(DISTINCT seen) AS visited_cells,
+         count(DISTINCT device_id) + max(CAST(device_id IS NULL AS INT)) AS devices_count
+  FROM near JOIN indexed ON indexed.hex_id = seen GROUP BY near.hex_id),
+stays AS (SELECT near.hex_id, median(CAST(dwell_s AS DOUBLE)) AS duration_s
+          FROM near JOIN dwells ON dwells.hex_id = seen GROUP BY near.hex_id)
+SELECT hex_id, coalesce(visited_cells, 0) AS visited_cells,
+       coalesce(devices_count, 0) AS devices_count, duration_s
+FROM listed LEFT JOIN counts USING (hex_id) LEFT JOIN stays USING (hex_id)"""
+
 PING_QUALITY_REPORT = """
 WITH g AS (
   SELECT device_id, lat, lon, "timestamp", count(*) AS n
@@ -168,6 +199,8 @@ QUERIES = {
     "cell_mobility_profile": CELL_MOBILITY_PROFILE,
     "cell_profile_by_day": CELL_PROFILE_BY_DAY,
     "cell_residents": CELL_RESIDENTS,
+    "origin_destination_flows": ORIGIN_DESTINATION_FLOWS,
+    "surrounding_mobility": SURROUNDING_MOBILITY,
     "cell_profile_resumable_write": CELL_MOBILITY_PROFILE,
     "distinct_cells": DISTINCT_CELLS,
     "pings_in_labelled_cells": PINGS_IN_LABELLED_CELLS,
