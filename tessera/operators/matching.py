@@ -11,6 +11,10 @@ threshold of 200/3 or more, two folded strings of at least two characters that
 pass must share a character bigram (each edit destroys at most two of the
 longer string's bigrams, and a passing score allows too few edits to destroy
 them all), so joining on shared bigrams finds every pair that can pass.
+Only a few bigrams of each string take part.  With at most ``e`` edits, each
+string has at most ``2 * e`` bigrams that the other lacks; so the first bigram
+that both have, in any fixed order, is among the first ``2 * e + 1`` of either.
+The order goes from rare to common, which keeps frequent bigrams out of the join.
 Shorter strings pass only when equal, which an equality join covers.  The join
 key also carries the vocabulary entry's length, restricted to the band a
 passing pair allows.  Surviving pairs are scored with Spark's bounded
@@ -28,6 +32,7 @@ from tessera.functions.text import bigrams, fold, sort_words
 from tessera.operators import cleaning
 
 DEFAULT_THRESHOLD = 87.0
+_COUNTERS = 4096  # bigrams are counted by hash, so that the counts have a fixed size
 
 
 def _forms(df: DataFrame, prefix: str) -> DataFrame:
@@ -40,15 +45,35 @@ def _forms(df: DataFrame, prefix: str) -> DataFrame:
             .withColumn(f"{prefix}len", F.length(f"{prefix}plain")))
 
 
-def _postings(forms: DataFrame, prefix: str) -> DataFrame:
-    """Blocking keys of each folded value: its bigrams in both forms, plus the
+def _counter(gram: Column) -> Column:
+    return F.pmod(F.hash(gram), F.lit(_COUNTERS))
+
+
+def _bigram_counts(vocabulary: DataFrame) -> DataFrame:
+    """One row per field: how many vocabulary entries each bigram leads to."""
+    grams = F.explode(F.concat(bigrams(F.col("v_plain")), bigrams(F.col("v_sorted"))))
+    return (vocabulary.select("field", grams.alias("gram"))
+            .groupBy("field", _counter(F.col("gram")).alias("counter")).agg(F.count("*").alias("n"))
+            .groupBy("field").agg(F.map_from_entries(F.collect_list(F.struct("counter", "n")))
+                                  .alias("counts")))
+
+
+def _postings(forms: DataFrame, prefix: str, counts: DataFrame, c: float) -> DataFrame:
+    """Blocking keys of each folded value: the rarest bigrams of both forms, plus the
     whole forms themselves so that equal short strings also meet."""
+    longest = F.floor(F.col(f"{prefix}len") / F.lit(1.0 - c) + F.lit(1e-9))
+    enough = (2 * F.floor(longest * F.lit(c) + F.lit(1e-9)) + 1).cast("int")
+
+    def rarest(form: Column, mark: str) -> Column:
+        ranked = F.array_sort(F.transform(bigrams(form), lambda g: F.struct(
+            F.coalesce(F.try_element_at("counts", _counter(g)), F.lit(0)).alias("n"), g.alias("gram"))))
+        return F.transform(F.slice(ranked, F.lit(1), enough), lambda x: F.concat(F.lit(mark), x["gram"]))
+
     plain, srt = F.col(f"{prefix}plain"), F.col(f"{prefix}sorted")
-    keys = F.array_distinct(F.concat(
-        F.transform(bigrams(plain), lambda g: F.concat(F.lit("p:"), g)),
-        F.transform(bigrams(srt), lambda g: F.concat(F.lit("s:"), g)),
-        F.array(F.concat(F.lit("P="), plain), F.concat(F.lit("S="), srt))))
-    return forms.select("*", F.explode(keys).alias("block"))
+    keys = F.concat(rarest(plain, "p:"), rarest(srt, "s:"),
+                    F.array(F.concat(F.lit("P="), plain), F.concat(F.lit("S="), srt)))
+    return forms.join(F.broadcast(counts), "field", "left").select(
+        *[forms[name] for name in forms.columns], F.explode(keys).alias("block"))
 
 
 def _score(a: Column, b: Column, la: Column, lb: Column, max_edits: Column) -> Column:
@@ -75,9 +100,11 @@ def best_matches(names: DataFrame, vocabulary: DataFrame,
     n_len = F.col("n_len")
     lengths = F.sequence(F.ceil(n_len * F.lit(1.0 - c) - F.lit(1e-9)).cast("int"),
                          F.floor(n_len / F.lit(1.0 - c) + F.lit(1e-9)).cast("int"))
-    n = (_postings(_forms(names, "n_"), "n_")
+    entries = _forms(vocabulary, "v_")
+    counts = _bigram_counts(entries)
+    n = (_postings(_forms(names, "n_"), "n_", counts, c)
          .withColumn("band", F.explode(lengths)))
-    v = (_postings(_forms(vocabulary, "v_"), "v_").withColumnRenamed("field", "v_field")
+    v = (_postings(entries, "v_", counts, c).withColumnRenamed("field", "v_field")
          .withColumn("v_band", F.col("v_len")))
     # Largest edit count whose score can still pass the threshold.
     longest = F.greatest(F.col("n_len"), F.col("v_len"))

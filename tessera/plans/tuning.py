@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from tessera.learn import ensemble, journal, params, validation
 from tessera.plans.common import output, tables
 from tessera.plans.modelling import (
-    FOLDS, KEY, LABEL, _columns, _fit_rows, feature_rows, journal_path, journal_rows,
-    published_store)
+    FOLDS, KEY, LABEL, _columns, _fit_rows, ensemble_cv_training, ensemble_predictions,
+    feature_rows, journal_path, journal_rows, published_store)
 from tessera.sources import sinks
 
 log = logging.getLogger(__name__)
@@ -135,3 +135,24 @@ def hyperparameter_search_parallel(spark: SparkSession, tables_dir: str, model:
                                    target: int = 3, seed: int = 42, parallel: int = 3) -> DataFrame:
     """The search with several trials in flight at once."""
     return hyperparameter_search(spark, tables_dir, model, target, seed, parallel=parallel)
+
+
+def tune_and_retrain(spark: SparkSession, tables_dir: str, target: int = 1,
+                     seed: int = 42) -> DataFrame:
+    """Tune all members, publish their best parameters, then train, save and apply the ensemble.
+
+    Returns the trial that each fitted member takes its parameters from.  Models that already
+    have ``target`` complete trials get no new one.  If a search stops or fails, the model's best
+    trial so far is published before the error goes on.
+    """
+    for model in params.MODELS:
+        try:
+            hyperparameter_search(spark, tables_dir, model, target, seed)
+        finally:
+            trials = journal.parse_trials(journal_rows(spark, tables_dir))
+            if not journal.best_trials(trials).where(F.col("model") == model).isEmpty():
+                best_params_upsert(spark, tables_dir, model)
+    ensemble_cv_training(spark, tables_dir)
+    ensemble_predictions(spark, tables_dir)
+    trials = journal.parse_trials(journal_rows(spark, tables_dir))
+    return journal.best_trials(trials).where(F.col("model").isin(*params.MODELS))

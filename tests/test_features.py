@@ -137,6 +137,15 @@ def test_fuzzy_golden(spark):
     assert got == {"Guayaqil": ("Guayaquil", 88.9)}
 
 
+def test_frequent_bigrams_stay_out_of_the_join(spark):
+    # All made-up names share the frequent bigrams of "an an an"; few share the rare ones.
+    words = [f"an an an {a}{b}{a}" for a in "bcdfghjk" for b in "lmpqrstv"]
+    entries = matching._forms(spark.createDataFrame([("f", w) for w in words],
+                                                    "field string, value string"), "v_")
+    postings = matching._postings(entries, "v_", matching._bigram_counts(entries), 0.13)
+    assert postings.groupBy("block").count().agg({"count": "max"}).first()[0] <= 8
+
+
 def test_fuzzy_matches_brute_force(spark):
     rng = random.Random(7)
     # Place names and their corrupted variants below are made up for the test.

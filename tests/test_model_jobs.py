@@ -92,6 +92,24 @@ def test_search_gives_up_after_many_failures(spark, sf0001, own_outputs, monkeyp
         tuning.hyperparameter_search(spark, sf0001, "cat", 2, parallel=2, most_failures=3)
 
 
+def test_retraining_uses_the_best_trials(spark, sf0001, own_outputs, monkeypatch):
+    used = []
+    for job in ("ensemble_cv_training", "ensemble_predictions"):
+        monkeypatch.setattr(tuning, job, lambda *a: used.append(modelling.member_params(*a)))
+    _fake_scores(monkeypatch, failing=(0,), stopping=(2,))
+    with pytest.raises(KeyboardInterrupt):
+        tuning.tune_and_retrain(spark, sf0001, target=2)
+    store = {r["model"]: r["score"] for r in modelling.published_store(spark, sf0001).collect()}
+    assert store["cat"] == -2.0 and not used  # published although the search was stopped
+    _fake_scores(monkeypatch)
+    got = {r["model"]: r for r in tuning.tune_and_retrain(spark, sf0001, target=2).collect()}
+    assert (got["cat"]["trial"], got["cat"]["score"]) == (1, -2.0)
+    assert used[0] == used[1] and used[0]["cat"] == params.sample_params("cat", 42, 1)
+    given = {r["model"]: r for r in tuning.best_trial(spark, sf0001).collect()}
+    assert {m: got[m] for m in ("xgb", "lgbm")} == {m: given[m] for m in ("xgb", "lgbm")}
+    assert tuning.tune_and_retrain(spark, sf0001, target=2).count() == 3
+
+
 def test_output_folder_does_not_depend_on_the_working_directory(spark, scratch):
     folder = f"file://{scratch}/tables"
     here = os.getcwd()
