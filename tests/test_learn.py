@@ -8,7 +8,7 @@ import os
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from tessera.learn import ensemble, journal, params, preprocess, validation
+from tessera.learn import encoding, ensemble, journal, params, preprocess, validation
 
 TINY = {
     "xgb": {"n_estimators": 3, "max_depth": 2, "learning_rate": 0.1, "subsample": 0.8,
@@ -67,6 +67,29 @@ def test_ensemble_is_mean_of_members_and_survives_reload(spark, scratch):
     assert all(abs(before[k] - after[k]) <= 1e-9 * max(1.0, abs(before[k])) for k in before)
 
 
+def test_many_place_names_share_one_column(spark, scratch):
+    """Made-up cells, nearly each with a name of its own."""
+    rows = _rows(spark, 90).withColumn("city", F.when(F.col("hex_id") > "c009", F.col("hex_id")))
+    fit = rows.where("train")
+    model = ensemble.fit_ensemble(fit, preprocess.feature_columns(fit), TINY).model
+    path = os.path.join(scratch, "model")
+    model.write().overwrite().save(path)
+    scored, again = model.transform(rows), PipelineModel.load(path).transform(rows)
+    assert {len(r.features) for r in scored.select("features").collect()} == {5}
+    values = lambda df: sorted((r.hex_id, r[ensemble.PREDICTION]) for r in df.collect())
+    assert values(scored) == values(again) and scored.count() == 90
+
+
+def test_no_label_enters_its_own_row(spark):
+    rows = spark.createDataFrame([("a", 1.0, 0), ("a", 3.0, 1), ("b", 5.0, 1), (None, 7.0, 2)],
+                                 f"town string, label double, {encoding.PART} int")
+    means = encoding.NameMeans.fit(rows, ["town"], ["mean"], "label")
+    value = lambda df: {(r.town, r.label): r["mean"] for r in means.transform(df).collect()}
+    assert value(rows) == {("a", 1.0): 3.0, ("a", 3.0): 1.0, ("b", 5.0): 4.0, (None, 7.0): 3.0}
+    assert value(rows.drop(encoding.PART)) == {("a", 1.0): 2.0, ("a", 3.0): 2.0, ("b", 5.0): 5.0,
+                                               (None, 7.0): 7.0}
+
+
 def test_cross_validation_fits_on_other_folds(spark):
     rows = validation.assign_folds(_rows(spark).where("train"), 5)
     cols = preprocess.feature_columns(rows, ("hex_id", "cost_of_living", "train", "fold"))
