@@ -157,46 +157,41 @@ def city_dwell_quartiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cell_profile_resumable_write(spark: SparkSession, tables_dir: str,
-                                 batch_size: int = 50, batches_per_job: int = 64,
+                                 batch_size: int = 50, batches_per_job: int = 10_000,
                                  stop_after: int | None = None) -> DataFrame:
     """Write the cell profile in batches of cells, resuming after a stop.
 
     The profile is computed once over whole trajectories and materialised in
-    the working folder, each cell assigned to a batch by a hash of its id.
-    Batches are then copied to the output in waves: one Spark job writes up to
-    ``batches_per_job`` batches, one folder per batch, with dynamic partition
-    overwrite, and only after that job has committed are its batches recorded
+    the working folder, each cell assigned to a batch by a hash of its id and
+    the rows sorted by batch.  Batches are then appended to the output in waves:
+    one Spark job writes up to ``batches_per_job`` batches to a folder of the
+    wave, and only after that job has committed are its batches recorded
     as finished.  A restart reuses the materialised profile, skips recorded
-    batches and rewrites the others in place, so no batch is ever duplicated
+    batches and rewrites the others.  The first unfinished batch names the folder,
+    so a wave that was cut short is replaced and no batch is ever duplicated
     or left partial.  ``stop_after`` ends the run after that many newly
     written batches (a controlled stop).
     """
     root = output(spark, tables_dir,
-                  f"cell_profile_batches_{batch_size}/{fingerprint(spark, tables_dir)}")
+                  f"cell_profile_waves_{batch_size}/{fingerprint(spark, tables_dir)}")
     staged, out, ledger = f"{root}/staged", f"{root}/profile", f"{root}/finished"
     if not sinks.path_exists(spark, f"{staged}/READY"):
         profile = mobility.cell_mobility_profile(indexed_pings(spark, tables_dir))
         sinks.write_parquet(profile, f"{staged}/rows")
         rows = spark.read.parquet(f"{staged}/rows")
         n_batches = max(1, math.ceil(rows.count() / batch_size))
-        (rows.withColumn("batch", F.pmod(F.xxhash64("hex_id"), F.lit(n_batches)))
-         .repartition("batch")
-         .write.mode("overwrite").partitionBy("batch").parquet(f"{staged}/by_batch"))
+        batched = rows.withColumn("batch", F.pmod(F.xxhash64("hex_id"), F.lit(n_batches)))
+        sinks.write_parquet(batched.repartitionByRange("batch").sortWithinPartitions("batch"),
+                            f"{staged}/by_batch")
         sinks.touch(spark, f"{staged}/READY", str(n_batches))
     n_batches = int(sinks.read_small_text(spark, f"{staged}/READY"))
-    finished = set(sinks.list_names(spark, ledger))
-    todo = [b for b in range(n_batches) if f"batch-{b:06d}" not in finished]
-    if stop_after is not None:
-        todo = todo[:stop_after]
-    for i in range(0, len(todo), batches_per_job):
-        wave = todo[i:i + batches_per_job]
-        part = spark.read.parquet(f"{staged}/by_batch").where(F.col("batch").isin(wave))
-        (part.select("hex_id", "devices_count", "duration_s",
-                     F.format_string("%06d", "batch").alias("batch"))
-         .repartition("batch")
-         .write.option("partitionOverwriteMode", "dynamic").mode("overwrite")
-         .option("header", True).partitionBy("batch").csv(out))
-        for b in wave:
-            sinks.touch(spark, f"{ledger}/batch-{b:06d}")
+    # Waves are recorded by name as <first batch>-<last batch>, and finished in order.
+    start = max((int(name.split("-")[1]) + 1 for name in sinks.list_names(spark, ledger)), default=0)
+    stop = n_batches if stop_after is None else min(n_batches, start + stop_after)
+    for first in range(start, stop, batches_per_job):
+        last = min(first + batches_per_job, stop) - 1
+        part = spark.read.parquet(f"{staged}/by_batch").where(F.col("batch").between(first, last))
+        sinks.write_csv(part.select("hex_id", "devices_count", "duration_s"), f"{out}/from-{first:09d}")
+        sinks.touch(spark, f"{ledger}/{first:09d}-{last:09d}")
     return (spark.read.schema(PROFILE_SCHEMA).option("header", True)
             .option("recursiveFileLookup", "true").csv(out))
