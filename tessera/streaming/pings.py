@@ -39,16 +39,22 @@ TAILS = "device_id bigint, hex_id string, t bigint, first_t bigint, last_t bigin
 CUTS = "device_id bigint, cut_t bigint, cut_hex string"
 
 
-def ping_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
-    """Raw pings read as a stream, oldest file first."""
-    return (spark.readStream.schema(SCHEMAS["pings"])
-            .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(source))
+def ping_stream(spark: SparkSession, source: str, files_per_batch: int = 1,
+                batch_bytes: int | None = None) -> DataFrame:
+    """Raw pings read as a stream, oldest file first.
+
+    With ``batch_bytes`` a batch takes as many files as fit, whatever their number.
+    A backlog of small files then costs no more batches than its size asks for.
+    """
+    limit = (("maxBytesPerTrigger", batch_bytes) if batch_bytes
+             else ("maxFilesPerTrigger", files_per_batch))
+    return spark.readStream.schema(SCHEMAS["pings"]).option(*limit).parquet(source)
 
 
-def index_stream(spark: SparkSession, source: str, target: str, checkpoint: str) -> DataFrame:
+def index_stream(spark: SparkSession, source: str, target: str, checkpoint: str,
+                 batch_bytes: int | None = None) -> DataFrame:
     """Append every arriving ping, indexed, to the Parquet table ``target``."""
-    query = (mobility.index_pings(ping_stream(spark, source)).writeStream
+    query = (mobility.index_pings(ping_stream(spark, source, batch_bytes=batch_bytes)).writeStream
              .format("parquet").option("checkpointLocation", checkpoint)
              .outputMode("append").trigger(availableNow=True).start(target))
     query.awaitTermination()
@@ -160,14 +166,14 @@ def _store_batch(batch: DataFrame, batch_id: int, root: str) -> None:
 
 
 def track_dwells(spark: SparkSession, source: str, root: str, files_per_batch: int = 1,
-                 stop_after_batches: int | None = None) -> None:
+                 stop_after_batches: int | None = None, batch_bytes: int | None = None) -> None:
     """Run the dwell-tracking stream over all available files, then stop.
 
     ``stop_after_batches`` ends the run early (a controlled stop); the next run
     resumes from the checkpoint.
     """
     checkpoint_dir(spark)
-    stream = ping_stream(spark, source, files_per_batch)
+    stream = ping_stream(spark, source, files_per_batch, batch_bytes)
     seen = {"n": 0}
 
     def handle(batch: DataFrame, batch_id: int) -> None:

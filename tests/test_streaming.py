@@ -105,3 +105,13 @@ def test_work_follows_the_new_pings(spark, scratch):
     assert _rows(S.current_dwells(spark, root), ["device_id", "entered", "dwell_s"]) == before
     want = M.dwell_times(M.index_pings(spark.createDataFrame(history + news, SCHEMAS["pings"])))
     assert before == _rows(want, ["device_id", "entered", "dwell_s"])
+
+
+def test_waiting_files_are_taken_together(spark, scratch):
+    rows = _ping_files(spark, scratch)
+    source, root = os.path.join(scratch, "incoming", "*.parquet"), os.path.join(scratch, "state")
+    S.track_dwells(spark, source, root, batch_bytes=1 << 30)
+    assert [n for n in os.listdir(f"{root}/dwells") if n.startswith("batch=")] == ["batch=0"]
+    cols = ["device_id", "hex_id", "entered", "dwell_s"]
+    batch = M.index_pings(spark.createDataFrame(rows, SCHEMAS["pings"]))
+    assert _rows(S.current_dwells(spark, root), cols) == _rows(M.dwell_times(batch), cols)
