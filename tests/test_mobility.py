@@ -142,3 +142,11 @@ def test_quality_report_classes(spark):
     assert got == {"total": 5, "null_device": 1, "null_coordinates": 1,
                    "invalid_coordinates": 2, "zero_coordinates": 2, "null_timestamp": 1,
                    "repeated_row": 1}
+
+
+def test_estimates_of_quiet_cells_are_exact(spark):
+    """A sketch of few devices lists them; cell ``c<n>`` has ``n`` made-up ones."""
+    rows = spark.range(1, 121).selectExpr(
+        "concat('c', id) hex_id", "explode(transform(sequence(1L, id), d -> d * 7919 + id)) device_id")
+    got = {r["hex_id"]: r["devices_count"] for r in M.approx_cell_visitors(rows).collect()}
+    assert got == {f"c{n}": n for n in range(1, 121)}
