@@ -150,3 +150,12 @@ def test_estimates_of_quiet_cells_are_exact(spark):
         "concat('c', id) hex_id", "explode(transform(sequence(1L, id), d -> d * 7919 + id)) device_id")
     got = {r["hex_id"]: r["devices_count"] for r in M.approx_cell_visitors(rows).collect()}
     assert got == {f"c{n}": n for n in range(1, 121)}
+
+
+def test_profile_of_listed_cells_keeps_trajectories_whole(spark, sf0001):
+    indexed = M.index_pings(spark.read.parquet(f"{sf0001}/pings.parquet"))
+    whole = {r["hex_id"]: tuple(r) for r in M.cell_mobility_profile(indexed).collect()}
+    some = sorted(whole)[::3]
+    cells = spark.createDataFrame([(c,) for c in some + some[:2] + ["nowhere"]], "hex_id string")
+    got = M.cell_mobility_profile(indexed, cells=cells).collect()
+    assert sorted(tuple(r) for r in got) == [whole[c] for c in some]
